@@ -24,3 +24,18 @@ def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Rows of model input per partition when an iterative fit repartitions its data.
+ROWS_PER_PARTITION = 50_000
+
+
+def sized_by_rows(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition ``df`` (holding ``n_rows`` rows) to one partition per ``rows_per_partition`` rows.
+
+    Iterative fits run one job per iteration over every partition, so a small
+    training set spread over many partitions pays the per-task cost each
+    iteration; a large one keeps enough partitions to use the cluster.
+    """
+    partitions = max(1, -(-n_rows // rows_per_partition))
+    return df.repartition(partitions)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spamsift.functions.frames import sized_by_rows
 from spamsift.operators import features, ingest, models
 from spamsift.operators.split import holdout
 from spamsift.session import scratch_path
@@ -54,7 +55,8 @@ def _split_vectors(spark: SparkSession, data_dir: str, test_share: float) -> Dat
     corpus = read_mail_corpus(spark, data_dir)
     vocab = models.collect_vocabulary(features.corpus_vocabulary(corpus))
     rows = holdout(labelled_corpus(corpus), ["msg_id"], test_share, models.SPLIT_SEED)
-    return models.featurize(rows, vocab, "body").select("msg_id", "features", "label", "is_test")
+    vectors = models.featurize(rows, vocab, "body").select("msg_id", "features", "label", "is_test")
+    return sized_by_rows(vectors, rows.count())
 
 
 def corpus_model_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -108,7 +110,9 @@ def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | No
     """
     corpus = read_mail_corpus(spark, data_dir)
     vocab = models.collect_vocabulary(features.corpus_vocabulary(corpus))
-    data = models.featurize(labelled_corpus(corpus), vocab, "body").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled_corpus(corpus)
+    data = sized_by_rows(models.featurize(labelled, vocab, "body"), labelled.count())
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         fitted = LogisticRegression(
