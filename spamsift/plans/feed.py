@@ -7,7 +7,6 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spamsift.operators import ingest
 from spamsift.session import scratch_path
@@ -95,9 +94,21 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.class_value_audit(read_feed_lines(spark, data_dir)).select("feed", "feature2", "n_messages")
 
 
-def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.envelope_messages(read_feed_lines(spark, data_dir))
+# Reference SQL (DuckDB over the input tables as views) for the jobs that need no JSON parsing.
+
+INGEST_LAG_PER_BATCH_SQL = """
+WITH timed AS (SELECT DISTINCT line_id, batch_time, received_at FROM feed_lines WHERE received_at IS NOT NULL),
+lagged AS (SELECT batch_time, (epoch_us(batch_time) - epoch_us(received_at)) / 1e6 AS lag FROM timed)
+SELECT batch_time, count(*) AS n_lines, max(lag) AS max_lag, avg(lag) AS mean_lag,
+       count(*) FILTER (WHERE lag > 60) AS n_late
+FROM lagged GROUP BY batch_time
+"""
 
+REDELIVERED_LINES_SQL = r"""
+WITH lines AS (SELECT DISTINCT line_id, batch_time, value FROM feed_lines WHERE NOT regexp_full_match(value, '\s*'))
+SELECT min(line_id) AS first_line_id, count(*) AS copies, count(DISTINCT batch_time) AS n_batches,
+       min(batch_time) AS first_batch, max(batch_time) AS last_batch, CAST(length(value) AS INTEGER) AS value_chars
+FROM lines GROUP BY value HAVING count(*) >= 2
+"""
 
-def distinct_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_lines(spark, data_dir).select("batch_time").distinct().orderBy(F.col("batch_time"))
+MERGE_LINES_INTO_STORE_SQL = "SELECT DISTINCT line_id, feed, batch_time, received_at, value FROM feed_lines"

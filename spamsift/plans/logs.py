@@ -84,3 +84,93 @@ def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = _logs(spark, data_dir)
     timeline = score_logs.batch_outcome_timeline(logs, score_logs.bracket_groups(logs))
     return score_logs.crashed_runs(read_table(spark, data_dir, "runs"), logs, timeline)
+
+
+# Reference SQL (DuckDB over the input tables as views) stating what the log queries return.
+# Each run's log is rebuilt as one string here, which is fine for a small reference check.
+
+_LOG_GROUPS_CTE = r"""
+WITH lines AS (SELECT DISTINCT run_id, line_no, line FROM run_logs),
+logs AS (SELECT run_id, string_agg(line, chr(10) ORDER BY line_no) AS log FROM lines GROUP BY run_id),
+cut AS (SELECT run_id, regexp_extract_all(log, '\[([^\[\]]*)', 1) AS bodies FROM logs),
+groups AS (
+  SELECT run_id, CAST(UNNEST(range(1, len(bodies) + 1)) AS INTEGER) AS pos, UNNEST(bodies) AS body FROM cut
+),
+fields AS (
+  SELECT run_id, pos, body, string_split(body, ',') AS parts FROM groups
+),
+trimmed AS (
+  SELECT run_id, pos, body, len(parts) AS n_fields,
+         regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS f1,
+         regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS f2,
+         regexp_replace(parts[3], '^\s+|\s+$', '', 'g') AS f3,
+         regexp_replace(parts[4], '^\s+|\s+$', '', 'g') AS f4
+  FROM fields
+),
+checked AS (
+  SELECT *, n_fields >= 4
+         AND regexp_full_match(f1, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+         AND regexp_full_match(f2, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+         AND regexp_full_match(f3, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+         AND regexp_full_match(f4, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') AS valid
+  FROM trimmed
+),
+parsed AS (
+  SELECT run_id, pos, CAST(f1 AS DOUBLE) AS accuracy, CAST(f2 AS DOUBLE) AS precision,
+         CAST(f3 AS DOUBLE) AS recall, CAST(f4 AS DOUBLE) AS f1
+  FROM checked WHERE valid
+),
+series AS (
+  SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY pos) AS batch_no, pos, accuracy, precision, recall, f1
+  FROM parsed
+)
+"""
+
+SCORE_LOG_GROUPS_SQL = _LOG_GROUPS_CTE + "SELECT run_id, pos, body FROM groups"
+
+PARSE_SCORE_GROUPS_SQL = _LOG_GROUPS_CTE + "SELECT run_id, pos, accuracy, precision, recall, f1 FROM parsed"
+
+REJECTED_SCORE_GROUPS_SQL = _LOG_GROUPS_CTE + """
+SELECT run_id, pos, CASE WHEN n_fields < 4 THEN 'too_few_fields' ELSE 'not_numeric' END AS reason, body
+FROM checked WHERE NOT valid"""
+
+SCORE_SERIES_SQL = _LOG_GROUPS_CTE + "SELECT run_id, batch_no, pos, accuracy, precision, recall, f1 FROM series"
+
+SCORE_LOG_TO_CSV_SQL = _LOG_GROUPS_CTE + """
+SELECT s.run_id, r.log_name, s.batch_no, s.accuracy, s.precision, s.recall, s.f1
+FROM series s LEFT JOIN runs r USING (run_id)"""
+
+ROLLING_F1_PER_RUN_SQL = _LOG_GROUPS_CTE + """
+SELECT run_id, batch_no, f1,
+       avg(f1) OVER w AS f1_mean10, CAST(count(*) OVER w AS INTEGER) AS n_window
+FROM series
+WINDOW w AS (PARTITION BY run_id ORDER BY batch_no ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+MODEL_SCORE_COMPARISON_SQL = _LOG_GROUPS_CTE + """
+SELECT r.model, r.script, count(DISTINCT p.run_id) AS n_runs, count(*) AS n_batches,
+       avg(p.accuracy) AS accuracy, avg(p.precision) AS precision, avg(p.recall) AS recall, avg(p.f1) AS f1
+FROM parsed p JOIN runs r USING (run_id)
+GROUP BY r.model, r.script"""
+
+CRASHED_RUNS_SQL = r"""
+WITH lines AS (SELECT DISTINCT run_id, line_no, line FROM run_logs),
+logs AS (
+  SELECT run_id, reverse(string_agg(line, chr(10) ORDER BY line_no)) AS backwards, count(*) AS n_lines
+  FROM lines GROUP BY run_id
+),
+banners AS (
+  SELECT run_id,
+         max_by(strptime(regexp_extract(line, '^={9} (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ={9}$', 1),
+                         '%Y-%m-%d %H:%M:%S'), line_no) AS last_batch_time
+  FROM lines
+  WHERE regexp_full_match(line, '={9} \d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} ={9}')
+  GROUP BY run_id
+)
+SELECT r.run_id, r.model, r.started_at, b.last_batch_time,
+       COALESCE(strpos(l.backwards, '[') > 0
+                AND (strpos(l.backwards, ']') = 0 OR strpos(l.backwards, '[') < strpos(l.backwards, ']')), false)
+         AS unfinished,
+       COALESCE(l.n_lines, 0) AS n_lines
+FROM runs r LEFT JOIN logs l USING (run_id) LEFT JOIN banners b USING (run_id)
+WHERE r.stopped_at IS NULL
+"""
