@@ -201,7 +201,13 @@ def batch_vectors_long(docs: DataFrame, tf: DataFrame, weights: DataFrame) -> Da
 
     Columns: batch_time, line_id, msg_key, index, value, size, label.
     """
-    sizes = weights.groupBy("batch_time").agg(F.count(F.lit(1)).cast("int").alias("vocab_size"))
+    counts = weights.groupBy("batch_time").agg(F.count(F.lit(1)).cast("int").alias("vocab_size"))
+    sizes = (
+        docs.select("batch_time")
+        .distinct()
+        .join(counts, "batch_time", "left")
+        .select("batch_time", F.coalesce(F.col("vocab_size"), F.lit(0)).alias("vocab_size"))
+    )
     entries = (
         tf_idf_long(tf, weights, ["batch_time", "term"])
         .where(F.col("tfidf") != 0.0)

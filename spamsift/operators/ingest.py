@@ -3,7 +3,7 @@
 Rows that repeat a ``line_id`` are identical copies.  Jobs that only count parse
 every row in place and de-duplicate the small per-line or per-message facts they
 need, so the raw text is never shuffled just to drop copies.  Jobs that return
-message text de-duplicate raw lines first, before any parsing.
+message text de-duplicate the parsed messages.
 """
 
 from __future__ import annotations
@@ -42,9 +42,11 @@ def envelope_messages(lines: DataFrame) -> DataFrame:
     """One row per member of every valid envelope line (distinct line_ids).
 
     Columns: line_id, batch_time, feed, msg_key, feature0, feature1, feature2.
+    Lines are parsed where they are read and copies collapse in the exchange
+    after parsing, so every consumer of the messages shares one parse.
     """
-    distinct = lines.select("line_id", "batch_time", "feed", "value").distinct()
-    return _explode_members(parse_lines(distinct), ["line_id", "batch_time", "feed"])
+    parsed = parse_lines(lines.select("line_id", "batch_time", "feed", "value"))
+    return _explode_members(parsed, ["line_id", "batch_time", "feed"]).distinct()
 
 
 def message_facts(lines: DataFrame, **facts: Column) -> DataFrame:

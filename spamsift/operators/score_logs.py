@@ -178,13 +178,18 @@ def csv_lines(series: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def write_score_csvs(series: DataFrame, runs: DataFrame, path: str) -> None:
-    """Write one CSV per run under ``path/run_id=<id>/``, overwriting earlier output."""
+    """Write one CSV per run under ``path/run_id=<id>/``.
+
+    A run's folder is replaced when the run is written again; folders of other
+    runs and anything else under ``path`` are left alone.
+    """
     (
         csv_lines(series, runs)
         .repartition("run_id")
         .sortWithinPartitions("run_id", "batch_no")
         .select("run_id", "value")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .text(path)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamsift.functions.frames import sized_by_rows
-from spamsift.operators import features, ingest, models
+from spamsift.operators import features, ingest, kmeans, models
 from spamsift.operators.split import holdout
 from spamsift.session import scratch_path
 from spamsift.sources.tables import read_mail_corpus
@@ -88,16 +88,27 @@ def corpus_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-cluster k-means on 60% of the labelled corpus; cluster ids scored raw and aligned."""
-    data = _split_vectors(spark, data_dir, models.TEST_SHARE["kmeans"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = data.where(~F.col("is_test"))
-        test = data.where(F.col("is_test"))
-        n_train = train.count()
-        train_assigned, test_assigned = models.kmeans_assign(train, test)
-        records = models.cluster_scores(train_assigned, test_assigned)
-    finally:
-        data.unpersist()
+    """Two-cluster mini-batch k-means (35 passes) on 60% of the labelled corpus, scored raw and aligned."""
+    corpus = read_mail_corpus(spark, data_dir)
+    vocabulary = features.corpus_vocabulary(corpus)
+    rows = holdout(labelled_corpus(corpus), ["msg_id"], models.TEST_SHARE["kmeans"], models.SPLIT_SEED)
+    vectors = features.corpus_vectors_long(corpus, vocabulary)
+    group, key = ["_group"], ["msg_id"]
+    entries = (
+        vectors.join(rows.select("msg_id", "label", "is_test"), "msg_id")
+        .select(F.lit(0).alias("_group"), "msg_id", "index", F.col("value").alias("x"), "label", "is_test")
+    )
+    n_rows = rows.count()
+    entries = sized_by_rows(entries, n_rows).checkpoint()
+    train = entries.where(~F.col("is_test"))
+    centres, counts = kmeans.fit(train, group, key, models.KMEANS_K, models.KMEANS_ITER, models.KMEANS_SEED)
+    labelled = kmeans.assign(entries, centres, counts, group, key).join(
+        entries.select(*group, *key, "label", "is_test").distinct(), [*group, *key]
+    )
+    train_assigned = labelled.where(~F.col("is_test"))
+    test_assigned = labelled.where(F.col("is_test"))
+    records = models.cluster_scores(train_assigned, test_assigned)
+    n_train = train_assigned.count()
     schema = T.StructType([SCORE_SCHEMA["model"], T.StructField("scoring", T.StringType()), *SCORE_SCHEMA.fields[1:]])
     return spark.createDataFrame([{"model": "kmeans", "n_train": n_train, **r} for r in records], schema)
 
@@ -127,5 +138,5 @@ def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | No
     schema = "term string, term_index int, idf double, weight double, dimension string"
     table = spark.createDataFrame(rows, schema)
     path = save_path or scratch_path(spark, "logistic-model")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -23,7 +23,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, quarantine_path: str | No
     """Quarantine every invalid line with its reason; the table is written and read back."""
     rejects = ingest.rejected_lines(read_feed_lines(spark, data_dir))
     path = quarantine_path or scratch_path(spark, "quarantine")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -33,7 +33,7 @@ def rejected_score_groups(
     if strict:
         score_logs.fail_on_rejects(rejects).collect()
     path = side_table or scratch_path(spark, "rejected-score-groups")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -66,6 +66,13 @@ def maintain_totals(
     )
 
 
+def run_feed(
+    spark: SparkSession, feed_folder: str, handler: Handler, root: str | None, name: str, file_glob: str = "*.parquet"
+) -> Tables:
+    """Run ``handler`` over the feed files in ``feed_folder`` to the end; return the job's tables."""
+    return _run(spark, feed_folder, handler, root, name, file_glob)
+
+
 def read_totals(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.parquet(tables.path(name)).drop(BUCKET)
 

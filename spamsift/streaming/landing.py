@@ -112,6 +112,8 @@ def run(
     """
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         new_lines = land_lines(spark, batch, epoch, tables)
         handler(spark, new_lines, epoch, tables)
 

@@ -85,3 +85,35 @@ def test_corpus_scores_are_consistent(spark, sf001):
     assert row.tp + row.fp + row.fn + row.tn == row.n_test
     for value in (row.accuracy, row.precision, row.recall, row.f1):
         assert 0.0 <= value <= 1.0
+
+
+def test_minibatch_kmeans_steps(spark):
+    from spamsift.operators import kmeans
+
+    def points(values):
+        return spark.createDataFrame([(0, i, 0, float(v)) for i, v in enumerate(values)], "g int, id int, index int, x double")
+
+    centres = spark.createDataFrame([(0, 0, 0, 0.0), (0, 1, 0, 10.0)], "g int, cluster int, index int, value double")
+    counts = spark.createDataFrame([(0, 0, 0), (0, 1, 0)], "g int, cluster int, n long")
+    for values, expected in (([1, 3, 9], {0: (2.0, 2), 1: (9.0, 1)}), ([5, 11], {0: (3.0, 3), 1: (10.0, 2)})):
+        entries = points(values)
+        assigned = kmeans.assign(entries, centres, counts, ["g"], ["id"])
+        centres, counts = kmeans.update(entries, centres, counts, assigned, ["g"], ["id"])
+        got_centres = {r.cluster: r.value for r in centres.collect()}
+        got_counts = {r.cluster: r.n for r in counts.collect()}
+        assert {c: (got_centres.get(c, 0.0), got_counts[c]) for c in (0, 1)} == expected
+
+
+def test_minibatch_kmeans_groups_are_independent(spark):
+    from spamsift.operators import kmeans
+
+    # Two groups with the same cluster structure at different scales.
+    rows = [(g, i, 0, float(v) * (g + 1)) for g in (0, 1) for i, v in enumerate([0, 1, 2, 20, 21, 22])]
+    entries = spark.createDataFrame(rows, "g int, id int, index int, x double")
+    centres, counts = kmeans.fit(entries, ["g"], ["id"], k=2, passes=5)
+    assigned = kmeans.assign(entries, centres, counts, ["g"], ["id"])
+    for g in (0, 1):
+        clusters = {r.id: r.cluster for r in assigned.where(f"g = {g}").collect()}
+        assert clusters[0] == clusters[1] == clusters[2]
+        assert clusters[3] == clusters[4] == clusters[5]
+        assert clusters[0] != clusters[3]

@@ -87,3 +87,19 @@ def test_crash_detection(spark):
     assert row.unfinished is True
     assert row.n_lines == len(LOG_A)
     assert str(row.last_batch_time) == "2024-01-01 00:00:05"
+
+
+def test_text_log_files_read_in_order(spark, scratch):
+    from spamsift.sources.logs import read_text_logs
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "o_a.txt"), "w") as handle:
+        handle.write("\n".join(LOG_A) + "\n")
+    with open(os.path.join(folder, "o_b.txt"), "w") as handle:
+        handle.write("\r\n".join(LOG_B))
+    runs = spark.createDataFrame([(1, "o_a.txt"), (2, "o_b.txt")], "run_id long, log_name string")
+    logs = read_text_logs(spark, folder, runs)
+    got = sorted((r.run_id, r.line_no, r.line) for r in logs.collect())
+    expected = sorted([(1, i + 1, line) for i, line in enumerate(LOG_A)] + [(2, i + 1, line) for i, line in enumerate(LOG_B)])
+    assert got == expected
