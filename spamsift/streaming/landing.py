@@ -3,7 +3,8 @@
 The feed is read as a stream of lines with an explicit schema and handled in
 micro-batches by ``foreachBatch``.  Each micro-batch (epoch) first lands the
 lines whose ``line_id`` no earlier epoch landed, as partition ``epoch=<n>`` of
-the landed-lines table; copies inside the epoch collapse to one row.  Every
+the landed-lines table; copies inside the epoch collapse to one row, and copies
+from earlier epochs are found through a key table partitioned by batch minute.  Every
 output a handler writes is either an epoch partition or a key partition
 recomputed from landed data, always overwritten, so a replayed epoch (after a
 restart from the checkpoint) rewrites the same rows and nothing is lost or
@@ -58,17 +59,6 @@ def write_epoch(df: DataFrame, tables: Tables, name: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(tables.epoch_path(name, epoch))
 
 
-def read_epochs(spark: SparkSession, tables: Tables, name: str, schema, before: int | None = None) -> DataFrame:
-    """All epoch partitions of table ``name`` (only those before ``before`` when given)."""
-    path = tables.path(name)
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if before is not None:
-        df = df.where(F.col(EPOCH) < before)
-    return df
-
-
 def read_table(spark: SparkSession, tables: Tables, name: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(tables.path(name))
@@ -81,15 +71,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-LANDED_SCHEMA = T.StructType([*FEED_LINES.fields, T.StructField(EPOCH, T.LongType())])
+MINUTE = "minute"
+KEYS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField(MINUTE, T.LongType()), T.StructField(EPOCH, T.LongType())]
+)
+
+
+def _minute(batch_time):
+    return F.floor(F.unix_seconds(batch_time) / 60).cast("long")
 
 
 def land_lines(spark: SparkSession, batch: DataFrame, epoch: int, tables: Tables) -> DataFrame:
-    """Land the lines of ``batch`` whose line_id no earlier epoch landed; return them."""
-    earlier = read_epochs(spark, tables, "lines", LANDED_SCHEMA, before=epoch).select("line_id")
-    new = batch.select(*[f.name for f in FEED_LINES.fields]).distinct().join(earlier, "line_id", "left_anti")
-    write_epoch(new, tables, "lines", epoch)
-    return spark.read.schema(FEED_LINES).parquet(tables.epoch_path("lines", epoch))
+    """Land the lines of ``batch`` whose line_id no earlier epoch landed; return them.
+
+    Copies of a line_id are identical in every column, batch time included, so
+    only earlier keys of the minutes this batch touches can match.  Landed keys
+    are kept in a small table partitioned by (minute, epoch); each epoch reads
+    just its minutes' partitions, so the work per epoch does not grow with the
+    length of the stream.
+    """
+    incoming = batch.select(*[f.name for f in FEED_LINES.fields]).distinct().withColumn(MINUTE, _minute(F.col("batch_time")))
+    minutes = [row[MINUTE] for row in incoming.select(MINUTE).distinct().collect()]
+    keys_path = tables.path("line_keys")
+    if minutes and exists(spark, keys_path):
+        earlier = (
+            spark.read.schema(KEYS_SCHEMA)
+            .option("basePath", keys_path)
+            .parquet(keys_path)
+            .where(F.col(MINUTE).isin(minutes) & (F.col(EPOCH) < epoch))
+            .select("line_id", MINUTE)
+        )
+        new = incoming.join(earlier, ["line_id", MINUTE], "left_anti")
+    else:
+        new = incoming
+    write_epoch(new.drop(MINUTE), tables, "lines", epoch)
+    landed = spark.read.schema(FEED_LINES).parquet(tables.epoch_path("lines", epoch))
+    (
+        landed.select("line_id", _minute(F.col("batch_time")).alias(MINUTE), F.lit(epoch).cast("long").alias(EPOCH))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MINUTE, EPOCH)
+        .parquet(keys_path)
+    )
+    return landed
 
 
 Handler = Callable[[SparkSession, DataFrame, int, Tables], None]
