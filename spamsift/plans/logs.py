@@ -43,10 +43,19 @@ def score_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_logs.score_series(score_logs.parse_groups(groups))
 
 
-def score_log_to_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Convert every run's log into a CSV of batch number and four scores, one file per run."""
+def score_log_to_csv(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, side_table: str | None = None
+) -> DataFrame:
+    """Convert every run's log into a CSV of batch number and four scores, one file per run.
+
+    Groups that are not score lists are set aside in a side table.
+    """
     runs = read_table(spark, data_dir, "runs")
-    series = score_series(spark, data_dir)
+    groups = score_logs.bracket_groups(_logs(spark, data_dir))
+    score_logs.reject_groups(groups).write.mode("errorifexists").parquet(
+        side_table or scratch_path(spark, "rejected-score-groups")
+    )
+    series = score_logs.score_series(score_logs.parse_groups(groups))
     path = csv_path or scratch_path(spark, "score-csv")
     score_logs.write_score_csvs(series, runs, path)
     return series.join(runs.select("run_id", "log_name"), "run_id", "left").select(

@@ -225,10 +225,29 @@ def saved_model_handler(saved: DataFrame, terms: DataFrame, model_id: int) -> Ha
             F.count_if(~positive_label & ~positive_pred).alias("tn"),
         )
         maintain_totals(spark, tables, "batch_scores", partial, epoch, ["batch_time"])
+        append_score_log(spark, tables, lines.select("batch_time").distinct(), epoch)
 
     return handle
 
 
+def append_score_log(spark: SparkSession, tables: Tables, batches: DataFrame, epoch: int) -> None:
+    """Append this epoch's console-log lines (banner, then scores or 'No Data') for the batches it touched.
+
+    The log is the epoch parts in order; a replayed epoch rewrites its own part.
+    """
+    totals = read_totals(spark, tables, "batch_scores").join(batches, "batch_time", "left_semi")
+    scores = totals.select("batch_time", "n_scored", "tp", "fp", "fn", "tn", *score_columns("n_scored"))
+    entries = saved_models.batch_log_entries(batches, scores)
+    lines = entries.select("batch_time", F.posexplode(F.array("banner", "body")).alias("_pos", "line"))
+    (
+        lines.orderBy("batch_time", "_pos")
+        .coalesce(1)
+        .select("line")
+        .write.mode("overwrite")
+        .text(tables.epoch_path("score_log", epoch))
+    )
+
+
 def _frozen_model(spark: SparkSession, data_dir: str, model_id: int | None) -> tuple[DataFrame, DataFrame, int]:
     saved = read_input_table(spark, data_dir, "saved_models")
     if model_id is None:
