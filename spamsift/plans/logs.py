@@ -96,7 +96,7 @@ def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB over the input tables as views) stating what the log queries return.
-# Each run's log is rebuilt as one string here, which is fine for a small reference check.
+# Each run's log is rebuilt as one string here, which is fine for checking small tables.
 
 _LOG_GROUPS_CTE = r"""
 WITH lines AS (SELECT DISTINCT run_id, line_no, line FROM run_logs),

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations of the feed semantics, for brute-force comparisons."""
+"""Plain-Python implementations of the feed semantics, for brute-force comparisons."""
 
 from __future__ import annotations
 
