@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from spamsift.functions.frames import sized_by_rows
 from spamsift.operators import features, ingest, kmeans, models
 from spamsift.operators.split import holdout
-from spamsift.session import scratch_path
+from spamsift.session import checkpointed, scratch_path
 from spamsift.sources.tables import read_mail_corpus
 
 SCORE_SCHEMA = T.StructType(
@@ -99,7 +99,7 @@ def corpus_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.lit(0).alias("_group"), "msg_id", "index", F.col("value").alias("x"), "label", "is_test")
     )
     n_rows = rows.count()
-    entries = sized_by_rows(entries, n_rows).checkpoint()
+    entries = checkpointed(sized_by_rows(entries, n_rows))
     train = entries.where(~F.col("is_test"))
     centres, counts = kmeans.fit(train, group, key, models.KMEANS_K, models.KMEANS_ITER, models.KMEANS_SEED)
     labelled = kmeans.assign(entries, centres, counts, group, key).join(

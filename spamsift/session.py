@@ -7,6 +7,7 @@ real cluster), never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,9 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
-    Reads what the cluster configured; raises when nothing is configured so a job
-    never falls back to a machine-local folder by accident.
+    Reads what the cluster configured.  Only a local-mode session without a
+    setting gets a fresh temporary folder; on a cluster a missing setting is an
+    error, so a job never falls back to a machine-local folder there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        # Single-machine runs have no shared file system; a fresh folder of this run is enough.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spamsift-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and written tables"
     )
@@ -62,3 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job run (never reused)."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into this application's checkpoint folder: cuts the lineage, survives executor loss."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
