@@ -74,3 +74,10 @@ def checkpointed(df):
     """``df.checkpoint()`` into this application's checkpoint folder: cuts the lineage, survives executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

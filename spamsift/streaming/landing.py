@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spamsift.session import path_exists
 from spamsift.sources.tables import FEED_LINES
 
 EPOCH = "epoch"
@@ -65,10 +66,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str, schema=None) -> D
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return path_exists(spark, path)
 
 
 MINUTE = "minute"
