@@ -183,3 +183,62 @@ SELECT r.run_id, r.model, r.started_at, b.last_batch_time,
 FROM runs r LEFT JOIN logs l USING (run_id) LEFT JOIN banners b USING (run_id)
 WHERE r.stopped_at IS NULL
 """
+
+_TIMELINE_CTE = _LOG_GROUPS_CTE + r""",
+counted AS (
+  SELECT run_id, line_no, line, length(line) - length(replace(line, '[', '')) AS opens FROM lines
+),
+cumulative AS (
+  SELECT *, coalesce(sum(opens) OVER (PARTITION BY run_id ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM counted
+),
+group_lines AS (
+  SELECT g.run_id, g.pos, g.valid, c.line_no AS start_line
+  FROM checked g JOIN cumulative c ON g.run_id = c.run_id AND g.pos > c.before AND g.pos <= c.before + c.opens
+),
+banners AS (
+  SELECT run_id, line_no, row_number() OVER (PARTITION BY run_id ORDER BY line_no) AS seq,
+         strptime(regexp_extract(line, '^={9} (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ={9}$', 1),
+                  '%Y-%m-%d %H:%M:%S') AS batch_time
+  FROM lines WHERE regexp_full_match(line, '={9} \d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} ={9}')
+),
+segments AS (
+  SELECT l.run_id, l.line_no, l.line,
+         (SELECT max(b.seq) FROM banners b WHERE b.run_id = l.run_id AND b.line_no <= l.line_no) AS seq
+  FROM lines l
+),
+flags AS (
+  SELECT b.run_id, b.seq, b.batch_time,
+         EXISTS (SELECT 1 FROM group_lines g JOIN segments s ON g.run_id = s.run_id AND g.start_line = s.line_no
+                 WHERE s.run_id = b.run_id AND s.seq = b.seq AND g.valid) AS scored,
+         EXISTS (SELECT 1 FROM segments s WHERE s.run_id = b.run_id AND s.seq = b.seq AND s.line = 'No Data') AS no_data,
+         EXISTS (SELECT 1 FROM group_lines g JOIN segments s ON g.run_id = s.run_id AND g.start_line = s.line_no
+                 WHERE s.run_id = b.run_id AND s.seq = b.seq) AS any_group
+  FROM banners b
+),
+timeline AS (
+  SELECT run_id, seq, batch_time,
+         CASE WHEN scored THEN 'scored' WHEN no_data THEN 'no_data' WHEN any_group THEN 'junk' ELSE 'empty' END
+           AS outcome
+  FROM flags
+)
+"""
+
+BATCH_OUTCOME_TIMELINE_SQL = _TIMELINE_CTE + "SELECT run_id, CAST(seq AS BIGINT) AS seq, batch_time, outcome FROM timeline"
+
+RUN_SCORE_SUMMARY_SQL = _TIMELINE_CTE + """
+SELECT r.run_id, r.model, r.script, r.feed,
+       COALESCE(t.n_batches, 0) AS n_batches, COALESCE(t.n_scored, 0) AS n_scored,
+       COALESCE(t.n_no_data, 0) AS n_no_data, COALESCE(t.n_empty, 0) AS n_empty,
+       p.mean_accuracy, p.mean_f1, p.min_f1, r.stopped_at IS NULL AS crashed
+FROM runs r
+LEFT JOIN (
+  SELECT run_id, count(*) AS n_batches, count(*) FILTER (WHERE outcome = 'scored') AS n_scored,
+         count(*) FILTER (WHERE outcome = 'no_data') AS n_no_data, count(*) FILTER (WHERE outcome = 'empty') AS n_empty
+  FROM timeline GROUP BY run_id
+) t USING (run_id)
+LEFT JOIN (
+  SELECT run_id, avg(accuracy) AS mean_accuracy, avg(f1) AS mean_f1, min(f1) AS min_f1 FROM parsed GROUP BY run_id
+) p USING (run_id)
+"""
