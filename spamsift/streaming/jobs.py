@@ -43,16 +43,27 @@ def maintain_totals(
     keys: list[str],
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Record this epoch's additive ``partial`` and refresh the totals of the buckets it touched.
+    """Record this epoch's additive ``partial`` and refresh the totals of the key buckets it touched.
 
-    ``partial`` has the key columns and numeric columns to be summed.
+    ``partial`` has the key columns and numeric columns to be summed.  Partials
+    are stored per (bucket, epoch), so refreshing reads only the touched
+    buckets' history, and a replayed epoch rewrites its own partitions.
     """
     values = [c for c in partial.columns if c not in keys]
-    write_epoch(partial.withColumn(BUCKET, _bucket(keys)), tables, f"{name}_partials", epoch)
-    upto = spark.read.parquet(tables.path(f"{name}_partials")).where(F.col("epoch") <= epoch)
-    touched = upto.where(F.col("epoch") == epoch).select(BUCKET).distinct()
+    partials_path = tables.path(f"{name}_partials")
+    staged = partial.withColumn(BUCKET, _bucket(keys)).withColumn("epoch", F.lit(epoch).cast("long"))
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, "epoch")
+        .parquet(partials_path)
+    )
+    stored = spark.read.parquet(partials_path)
+    touched = [r[BUCKET] for r in stored.where(F.col("epoch") == epoch).select(BUCKET).distinct().collect()]
+    if not touched:
+        return
     totals = (
-        upto.join(touched, BUCKET, "left_semi")
+        stored.where(F.col(BUCKET).isin(touched) & (F.col("epoch") <= epoch))
         .groupBy(BUCKET, *keys)
         .agg(*[F.sum(c).alias(c) for c in values])
     )
@@ -66,6 +77,10 @@ def maintain_totals(
     )
 
 
+def read_totals(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    return spark.read.parquet(tables.path(name)).drop(BUCKET)
+
+
 def run_feed(
     spark: SparkSession, feed_folder: str, handler: Handler, root: str | None, name: str, file_glob: str = "*.parquet"
 ) -> Tables:
@@ -73,10 +88,6 @@ def run_feed(
     return _run(spark, feed_folder, handler, root, name, file_glob)
 
 
-def read_totals(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return spark.read.parquet(tables.path(name)).drop(BUCKET)
-
-
 def _run(
     spark: SparkSession, feed_folder: str, handler: Handler, root: str | None, name: str, file_glob: str = "*.parquet"
 ) -> Tables:
