@@ -117,3 +117,12 @@ def test_minibatch_kmeans_groups_are_independent(spark):
         assert clusters[0] == clusters[1] == clusters[2]
         assert clusters[3] == clusters[4] == clusters[5]
         assert clusters[0] != clusters[3]
+
+
+def test_joint_fit_in_several_groups(spark, prepared):
+    one = {r["batch_us"]: r for r in refit._fit_joint(spark, prepared, prepared.plan, "logreg")}
+    sizes = sorted(int(b["vocab_size"]) + 2 for b in prepared.plan)
+    split = {r["batch_us"]: r for r in refit._fit_joint(spark, prepared, prepared.plan, "logreg", max_dims=sizes[-1])}
+    assert set(one) == set(split)
+    for key in one:
+        assert tuple(one[key][c] for c in ("tp", "fp", "fn", "tn")) == tuple(split[key][c] for c in ("tp", "fp", "fn", "tn"))
