@@ -79,17 +79,16 @@ def _count_class(members: Column, cls: str) -> Column:
 def line_facts(lines: DataFrame) -> DataFrame:
     """One row per distinct line_id with its validity and message counts.
 
-    Columns: line_id, feed, batch_time, received_at, reason, n_messages, n_spam,
-    n_ham, value_bytes.
+    Columns: line_id, feed, batch_time, reason, n_messages, n_spam, n_ham,
+    value_bytes.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines.select("line_id", "feed", "batch_time", "value"))
     valid = F.col("reason").isNull()
     members = F.col("members")
     return parsed.select(
         "line_id",
         "feed",
         "batch_time",
-        "received_at",
         "reason",
         F.when(valid, F.size(members)).otherwise(F.lit(0)).cast("long").alias("n_messages"),
         F.when(valid, _count_class(members, SPAM)).otherwise(F.lit(0)).cast("long").alias("n_spam"),
