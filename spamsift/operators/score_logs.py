@@ -6,7 +6,9 @@ so a score list broken across lines is still one group.  Groups are cut line by
 line: bodies that close on their own line come from one regular expression, and
 a group left open at the end of a line is stitched together from the following
 lines up to the next line holding a bracket.  No run's log is ever held as one
-string.
+string, and ordered scans (bracket counts, banner numbers, batch numbers,
+trailing means) run inside blocks of lines with a small per-block prefix, so a
+very long run is not sorted in one task.
 """
 
 from __future__ import annotations
@@ -33,33 +35,65 @@ def _count_char(text: Column, char: str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))).cast("int")
 
 
-def log_lines(run_logs: DataFrame) -> DataFrame:
+# Lines (or groups) per block for the ordered scans below: every window runs inside one
+# (run, block) partition, and only small per-block summaries are scanned per run.
+BLOCK_ROWS = 65536
+
+
+def _block(order: Column, block_rows: int) -> Column:
+    return F.floor(order / F.lit(block_rows)).cast("long")
+
+
+def running_count(df: DataFrame, order_col: str, flag: Column, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: per run, how many rows up to and including this one (by ``order_col``) have ``flag``.
+
+    Computed block-wise, so no run is sorted whole in one task.
+    """
+    marked = df.withColumn("_flag", flag.cast("int")).withColumn("_blk", _block(F.col(order_col), block_rows))
+    blocks = marked.groupBy("run_id", "_blk").agg(F.sum("_flag").alias("_blk_count"))
+    prior = Window.partitionBy("run_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("run_id", "_blk", F.coalesce(F.sum("_blk_count").over(prior), F.lit(0)).alias("_prior"))
+    inside = Window.partitionBy("run_id", "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    counted = marked.join(blocks, ["run_id", "_blk"]).withColumn(
+        name, (F.col("_prior") + F.sum("_flag").over(inside)).cast("long")
+    )
+    return counted.drop("_flag", "_blk", "_prior")
+
+
+def log_lines(run_logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per log line: bracket bookkeeping used to cut groups."""
-    by_line = Window.partitionBy("run_id").orderBy("line_no")
     lines = run_logs.select("run_id", "line_no", "line").distinct()
-    return (
+    base = (
         lines.withColumn("_opens", _count_char(F.col("line"), "["))
         .withColumn("_has_bracket", F.col("line").rlike(r"[\[\]]"))
         .withColumn("_ends_open", F.regexp_extract("line", r"([\[\]])[^\[\]]*\z", 1) == F.lit("["))
         .withColumn("_prefix", F.regexp_extract("line", r"\A([^\[\]]*)", 1))
         .withColumn("_bodies", F.regexp_extract_all("line", F.lit(GROUP_BODY), 1))
-        .withColumn(
-            "_opens_before",
-            F.coalesce(F.sum("_opens").over(by_line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        .withColumn(
-            "_anchor",
-            F.last(
-                F.when(F.col("_has_bracket"), F.struct(F.col("line_no").alias("no"), F.col("_ends_open").alias("open"))),
-                ignorenulls=True,
-            ).over(by_line.rowsBetween(Window.unboundedPreceding, -1)),
+        .withColumn("_blk", _block(F.col("line_no"), block_rows))
+    )
+    marker = F.when(F.col("_has_bracket"), F.struct(F.col("line_no").alias("no"), F.col("_ends_open").alias("open")))
+    blocks = base.groupBy("run_id", "_blk").agg(F.sum("_opens").alias("_blk_opens"), F.max(marker).alias("_blk_last"))
+    prior = Window.partitionBy("run_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "run_id",
+        "_blk",
+        F.coalesce(F.sum("_blk_opens").over(prior), F.lit(0)).alias("_opens_prior"),
+        F.last("_blk_last", ignorenulls=True).over(prior).alias("_anchor_prior"),
+    )
+    inside = Window.partitionBy("run_id", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    joined = base.join(blocks, ["run_id", "_blk"])
+    return (
+        joined.withColumn(
+            "_opens_before", (F.col("_opens_prior") + F.coalesce(F.sum("_opens").over(inside), F.lit(0))).cast("int")
         )
+        .withColumn("_anchor", F.coalesce(F.last(marker, ignorenulls=True).over(inside), F.col("_anchor_prior")))
+        .drop("_blk", "_opens_prior", "_anchor_prior")
     )
 
 
-def bracket_groups(run_logs: DataFrame) -> DataFrame:
+def bracket_groups(run_logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every bracket group: run_id, pos (1-based '[' count in the run), body, start_line."""
-    lines = log_lines(run_logs)
+    lines = log_lines(run_logs, block_rows)
     inline = lines.select(
         "run_id",
         "line_no",
@@ -153,12 +187,10 @@ def fail_on_rejects(rejects: DataFrame) -> DataFrame:
     )
 
 
-def score_series(parsed: DataFrame) -> DataFrame:
+def score_series(parsed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Valid groups numbered 1, 2, 3... per run in order of appearance."""
-    order = Window.partitionBy("run_id").orderBy("pos")
-    return parsed.withColumn("batch_no", F.row_number().over(order).cast("long")).select(
-        "run_id", "batch_no", "pos", *SCORES
-    )
+    numbered = running_count(parsed, "pos", F.lit(True), "batch_no", block_rows)
+    return numbered.select("run_id", "batch_no", "pos", *SCORES)
 
 
 def csv_lines(series: DataFrame, runs: DataFrame) -> DataFrame:
@@ -195,30 +227,28 @@ def write_score_csvs(series: DataFrame, runs: DataFrame, path: str) -> None:
     )
 
 
-def banners(run_logs: DataFrame) -> DataFrame:
+def _banner_counts(run_logs: DataFrame, block_rows: int) -> DataFrame:
+    """Every log line with ``seq``: how many banners appear up to and including it."""
+    lines = run_logs.select("run_id", "line_no", "line").distinct()
+    timed = lines.withColumn("_time", F.regexp_extract("line", BANNER, 1))
+    return running_count(timed, "line_no", F.col("_time") != F.lit(""), "seq", block_rows)
+
+
+def banners(run_logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Banner lines with their batch time and sequence number per run."""
-    found = run_logs.select("run_id", "line_no", F.regexp_extract("line", BANNER, 1).alias("_time")).where(
-        F.col("_time") != ""
-    )
-    order = Window.partitionBy("run_id").orderBy("line_no")
-    return found.select(
-        "run_id",
-        "line_no",
-        F.row_number().over(order).cast("long").alias("seq"),
-        F.to_timestamp("_time", "yyyy-MM-dd HH:mm:ss").alias("batch_time"),
+    counted = _banner_counts(run_logs, block_rows)
+    return counted.where(F.col("_time") != "").select(
+        "run_id", "line_no", "seq", F.to_timestamp("_time", "yyyy-MM-dd HH:mm:ss").alias("batch_time")
     )
 
 
-def batch_outcome_timeline(run_logs: DataFrame, groups: DataFrame) -> DataFrame:
+def batch_outcome_timeline(run_logs: DataFrame, groups: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per banner: its batch time and whether the batch scored, printed 'No Data', junk or nothing."""
-    lines = run_logs.select("run_id", "line_no", "line").distinct()
-    marks = banners(lines)
-    by_line = Window.partitionBy("run_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    with_seq = (
-        lines.join(marks.select("run_id", "line_no", "seq"), ["run_id", "line_no"], "left")
-        .withColumn("seq", F.last("seq", ignorenulls=True).over(by_line))
-        .where(F.col("seq").isNotNull())
+    counted = _banner_counts(run_logs, block_rows)
+    marks = counted.where(F.col("_time") != "").select(
+        "run_id", "seq", F.to_timestamp("_time", "yyyy-MM-dd HH:mm:ss").alias("batch_time")
     )
+    with_seq = counted.where(F.col("seq") > 0)
     no_data = with_seq.groupBy("run_id", "seq").agg(F.max((F.col("line") == NO_DATA).cast("int")).alias("_no_data"))
     group_seq = groups.withColumn("_valid", group_is_valid(F.col("body"))).join(
         with_seq.select("run_id", F.col("line_no").alias("start_line"), "seq"), ["run_id", "start_line"]
@@ -272,21 +302,39 @@ def model_score_comparison(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def rolling_f1(series: DataFrame, window: int = 10) -> DataFrame:
-    """Trailing mean of F1 over the last ``window`` batches of each run."""
-    trailing = Window.partitionBy("run_id").orderBy("batch_no").rowsBetween(-(window - 1), 0)
-    return series.select(
-        "run_id",
-        "batch_no",
-        "f1",
-        F.avg("f1").over(trailing).alias("f1_mean10"),
-        F.count(F.lit(1)).over(trailing).cast("int").alias("n_window"),
+def rolling_f1(series: DataFrame, window: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Trailing mean of F1 over the last ``window`` batches of each run.
+
+    Windows run inside (run, block) partitions; each block also sees the last
+    ``window - 1`` rows of the block before it as context.
+    """
+    block_rows = max(block_rows, window)
+    rows = series.select("run_id", "batch_no", "f1").withColumn("_blk", _block(F.col("batch_no"), block_rows))
+    own = rows.withColumn("_context", F.lit(False))
+    tail = rows.where(F.pmod(F.col("batch_no"), F.lit(block_rows)) >= block_rows - (window - 1)).select(
+        "run_id", "batch_no", "f1", (F.col("_blk") + 1).alias("_blk"), F.lit(True).alias("_context")
+    )
+    trailing = Window.partitionBy("run_id", "_blk").orderBy("batch_no").rowsBetween(-(window - 1), 0)
+    return (
+        own.unionByName(tail)
+        .select(
+            "run_id",
+            "batch_no",
+            "f1",
+            "_context",
+            F.avg("f1").over(trailing).alias("f1_mean10"),
+            F.count(F.lit(1)).over(trailing).cast("int").alias("n_window"),
+        )
+        .where(~F.col("_context"))
+        .drop("_context")
     )
 
 
-def crashed_runs(runs: DataFrame, run_logs: DataFrame, timeline: DataFrame) -> DataFrame:
+def crashed_runs(
+    runs: DataFrame, run_logs: DataFrame, timeline: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Runs without a stop time: last batch time, whether the log ends inside a list, line count."""
-    lines = log_lines(run_logs)
+    lines = log_lines(run_logs, block_rows)
     per_run = lines.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max_by(F.col("_ends_open"), F.when(F.col("_has_bracket"), F.col("line_no"))).alias("_last_open"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from spamsift.operators import score_logs
 
 # Invented console logs.
@@ -103,3 +105,24 @@ def test_text_log_files_read_in_order(spark, scratch):
     got = sorted((r.run_id, r.line_no, r.line) for r in logs.collect())
     expected = sorted([(1, i + 1, line) for i, line in enumerate(LOG_A)] + [(2, i + 1, line) for i, line in enumerate(LOG_B)])
     assert got == expected
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 3, 5])
+def test_results_do_not_depend_on_block_size(spark, block_rows):
+    logs = _logs(spark)
+    big = score_logs.BLOCK_ROWS
+
+    def collect(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    groups_small = score_logs.bracket_groups(logs, block_rows)
+    assert collect(groups_small) == collect(score_logs.bracket_groups(logs, big))
+    series_small = score_logs.score_series(score_logs.parse_groups(groups_small), block_rows)
+    series_big = score_logs.score_series(score_logs.parse_groups(score_logs.bracket_groups(logs, big)), big)
+    assert collect(series_small) == collect(series_big)
+    assert collect(score_logs.rolling_f1(series_small, 2, block_rows=max(block_rows, 2))) == collect(
+        score_logs.rolling_f1(series_big, 2, block_rows=big)
+    )
+    assert collect(score_logs.batch_outcome_timeline(logs, groups_small, block_rows)) == collect(
+        score_logs.batch_outcome_timeline(logs, groups_small, big)
+    )
