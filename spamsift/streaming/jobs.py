@@ -26,7 +26,7 @@ from spamsift.session import scratch_path
 from spamsift.sources.tables import read_table as read_input_table
 from spamsift.streaming.landing import Handler, Tables, exists, read_feed_stream, run_to_end, write_epoch
 
-BUCKETS = 64
+BUCKETS = 16
 BUCKET = "_bucket"
 
 

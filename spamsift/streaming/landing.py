@@ -4,7 +4,7 @@ The feed is read as a stream of lines with an explicit schema and handled in
 micro-batches by ``foreachBatch``.  Each micro-batch (epoch) first lands the
 lines whose ``line_id`` no earlier epoch landed, as partition ``epoch=<n>`` of
 the landed-lines table; copies inside the epoch collapse to one row, and copies
-from earlier epochs are found through a key table partitioned by batch minute.  Every
+from earlier epochs are found through a key table partitioned by batch hour.  Every
 output a handler writes is either an epoch partition or a key partition
 recomputed from landed data, always overwritten, so a replayed epoch (after a
 restart from the checkpoint) rewrites the same rows and nothing is lost or
@@ -69,46 +69,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-MINUTE = "minute"
+HOUR = "hour"
 KEYS_SCHEMA = T.StructType(
-    [T.StructField("line_id", T.LongType()), T.StructField(MINUTE, T.LongType()), T.StructField(EPOCH, T.LongType())]
+    [T.StructField("line_id", T.LongType()), T.StructField(HOUR, T.LongType()), T.StructField(EPOCH, T.LongType())]
 )
 
 
-def _minute(batch_time):
-    return F.floor(F.unix_seconds(batch_time) / 60).cast("long")
+def _hour(batch_time):
+    return F.floor(F.unix_seconds(batch_time) / 3600).cast("long")
 
 
 def land_lines(spark: SparkSession, batch: DataFrame, epoch: int, tables: Tables) -> DataFrame:
     """Land the lines of ``batch`` whose line_id no earlier epoch landed; return them.
 
     Copies of a line_id are identical in every column, batch time included, so
-    only earlier keys of the minutes this batch touches can match.  Landed keys
-    are kept in a small table partitioned by (minute, epoch); each epoch reads
-    just its minutes' partitions, so the work per epoch does not grow with the
+    only earlier keys of the batch hours this batch touches can match.  Landed
+    keys are kept in a small table partitioned by (hour, epoch); each epoch reads
+    just its hours' partitions, so the work per epoch does not grow with the
     length of the stream.
     """
-    incoming = batch.select(*[f.name for f in FEED_LINES.fields]).distinct().withColumn(MINUTE, _minute(F.col("batch_time")))
-    minutes = [row[MINUTE] for row in incoming.select(MINUTE).distinct().collect()]
+    incoming = batch.select(*[f.name for f in FEED_LINES.fields]).distinct().withColumn(HOUR, _hour(F.col("batch_time")))
+    hours = [row[HOUR] for row in incoming.select(HOUR).distinct().collect()]
     keys_path = tables.path("line_keys")
-    if minutes and exists(spark, keys_path):
+    if hours and exists(spark, keys_path):
         earlier = (
             spark.read.schema(KEYS_SCHEMA)
             .option("basePath", keys_path)
             .parquet(keys_path)
-            .where(F.col(MINUTE).isin(minutes) & (F.col(EPOCH) < epoch))
-            .select("line_id", MINUTE)
+            .where(F.col(HOUR).isin(hours) & (F.col(EPOCH) < epoch))
+            .select("line_id", HOUR)
         )
-        new = incoming.join(earlier, ["line_id", MINUTE], "left_anti")
+        new = incoming.join(earlier, ["line_id", HOUR], "left_anti")
     else:
         new = incoming
-    write_epoch(new.drop(MINUTE), tables, "lines", epoch)
+    write_epoch(new.drop(HOUR), tables, "lines", epoch)
     landed = spark.read.schema(FEED_LINES).parquet(tables.epoch_path("lines", epoch))
     (
-        landed.select("line_id", _minute(F.col("batch_time")).alias(MINUTE), F.lit(epoch).cast("long").alias(EPOCH))
+        landed.select("line_id", _hour(F.col("batch_time")).alias(HOUR), F.lit(epoch).cast("long").alias(EPOCH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MINUTE, EPOCH)
+        .partitionBy(HOUR, EPOCH)
         .parquet(keys_path)
     )
     return landed
