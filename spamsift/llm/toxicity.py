@@ -21,7 +21,8 @@ SAMPLE_ROWS = 20_000
 BUCKETS = 2**20
 STEMS = (4, 5)
 FACTORS = 4
-EPOCHS = 60
+# Adam steps; each text of a small sample is seen more often.
+STEPS = 1_600
 BATCH = 256
 RATE = 0.05
 DECAY = 1e-4
@@ -75,7 +76,7 @@ def fit(toxic: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, np.ndar
     order = np.argsort([len(k) for k in kept], kind="stable")
     batches = np.array_split(order, max(1, n // BATCH))
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(-(-STEPS // len(batches))):
         for i in rng.permutation(len(batches)):
             chosen = batches[i]
             counted = np.arange(max(1, max(len(kept[j]) for j in chosen)))[None, :] < np.array([len(kept[j]) for j in chosen])[:, None]
