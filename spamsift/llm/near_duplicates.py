@@ -33,49 +33,54 @@ def _unit(bits: np.ndarray) -> np.ndarray:
     return ((bits >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
 
 
-def signature(keys: np.ndarray, counts: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """Earliest point of each place, as the bits of its time."""
+def signatures(keys: np.ndarray, counts: np.ndarray, owners: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+    """Earliest point of each place, as the bits of its time: a row for each of ``texts`` texts.
+
+    Entry i is a shingle of text ``owners[i]``.  Points are drawn up to a time by which all places
+    are likely filled, and on for texts where some are not.
+    """
     top = np.frexp(counts - 1)[1] * (counts > 1)  # the range that holds the last unit of weight
-    seeds, low, width, weight = [], [], [], []
-    for level in range(int(top.max()) + 1):
-        has = top >= level
-        seeds.append(mix(keys[has] + np.full(1, level, np.uint64) * STEP))
-        low.append(np.full(len(seeds[-1]), 2.0 ** (level - 1) if level else 0.0))
-        width.append(np.full(len(seeds[-1]), 2.0 ** (level - 1) if level else 1.0))
-        weight.append(counts[has].astype(float))
-    seed, low, width, weight = map(np.concatenate, (seeds, low, width, weight))
+    ranges = [np.flatnonzero(top >= level) for level in range(int(top.max(initial=0)) + 1)]
+    entry = np.concatenate(ranges)
+    level = np.repeat(np.arange(len(ranges)), [len(r) for r in ranges])
+    seed = mix(keys[entry] + level.astype(np.uint64) * STEP)
+    low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
+    width = np.where(level > 0, low, 1.0)
+    weight, owner = counts[entry].astype(float), owners[entry]
     time = -np.log(_unit(seed)) / width
-    earliest = np.full(size, np.inf)
-    limit = size * (np.log(size) + 2) / counts.sum()
+    earliest = np.full(texts * size, np.inf)
+    limit = size * (np.log(size) + 2) / np.maximum(np.bincount(owners, counts, texts), 1)
+    live = np.flatnonzero(time <= limit[owner])
     while True:
-        live = np.flatnonzero(time <= limit)
         while len(live):
             seed[live] = now = mix(seed[live] + STEP)
-            place = (now % np.uint64(size)).astype(np.int64)
+            place = owner[live] * size + (now % np.uint64(size)).astype(np.int64)
             taken = low[live] + width[live] * _unit(mix(now)) < weight[live]
             np.minimum.at(earliest, place[taken], time[live][taken])
             time[live] -= np.log(_unit(mix(now + STEP))) / width[live]
-            live = live[time[live] <= limit]
-        if np.isfinite(earliest).all():
-            return earliest.view(np.uint64)
-        limit *= 2
+            live = live[time[live] <= limit[owner[live]]]
+        open_texts = np.isinf(earliest.reshape(texts, size)).any(axis=1) & (np.bincount(owners, minlength=texts) > 0)
+        if not open_texts.any():
+            return earliest.view(np.uint64).reshape(texts, size)
+        limit = np.where(open_texts, 2 * limit, 0)
+        live = np.flatnonzero(time <= limit[owner])
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     memo = WordHashes()
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            keys, counts = shingles(memo.of(text.lower().split()))
-            content = int((mix(keys) * mix(counts.astype(np.uint64))).sum().view(np.int64))
-            bands = np.zeros(0, np.int64)
-            if len(keys):
-                parts = signature(keys, counts).reshape(BANDS, ROWS)
-                bands = np.arange(BANDS, dtype=np.uint64)
-                for i in range(ROWS):
-                    bands = mix(bands * STEP + parts[:, i])
-            rows.append((doc_id, content, len(keys), bands.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "content", "size", "bands"])
+        for start in range(0, len(batch), 200):
+            part = batch.iloc[start : start + 200]
+            found = [shingles(memo.of(text.lower().split())) for text in part["text"]]
+            keys, counts = (np.concatenate(x) for x in zip(*found))
+            sizes = [len(k) for k, _ in found]
+            places = signatures(keys, counts, np.repeat(np.arange(len(part)), sizes), len(part)).reshape(len(part), BANDS, ROWS)
+            bands = np.arange(BANDS, dtype=np.uint64)[None, :]
+            for i in range(ROWS):
+                bands = mix(bands * STEP + places[:, :, i])
+            content = [int((mix(k) * mix(n.astype(np.uint64))).sum().view(np.int64)) for k, n in found]
+            rows = [list(b) if size else [] for b, size in zip(bands.view(np.int64), sizes)]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "size": sizes, "bands": rows})
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,9 +119,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Two texts are linked if their multisets of five lower-case words overlap by 0.8 or more, and
     classes are what links connect.  Texts of equal multisets are compared once.  In each shared
-    band one member leads and is compared with every member not yet in its class, then leaves; this
-    goes on, with more leaders each time, until every band's members are in one class, so nobody's
-    partners are capped.  Null and empty texts form one class; null ids are left out.
+    band a member of the smallest class (at first the least id) leads: it is compared with every
+    member outside its class, then leaves.  Rounds go on until one finds no new link.  Null and
+    empty texts form one class; null ids are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     sketches = stored(text_bytes(docs, "doc_id").mapInPandas(_sketches, "doc_id bigint, content bigint, size bigint, bands array<bigint>"), "sketches")
@@ -127,7 +132,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = stored(members.join(full, "band"), "bands")
     texts = stored(text_bytes(docs, "doc_id").dropDuplicates(["doc_id"]).join(members.select("doc_id").distinct(), "doc_id", "leftsemi"), "texts")
     links = classes = None
-    leaders = 1
     while True:
         if classes is None:
             placed = members.withColumn("class_id", F.col("doc_id"))
@@ -136,19 +140,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         mixed = placed.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a < b").select("band")
         members = stored(placed.join(mixed, "band"), "bands")
         sizes = members.groupBy("class_id").agg(F.countDistinct("doc_id").alias("n"))
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders))
-        leads = members.join(sizes, "class_id").groupBy("band", slot).agg(F.min(F.struct("n", "doc_id", "class_id")).alias("lead")).select("band", F.col("lead.doc_id").alias("lead"), F.col("lead.class_id").alias("lead_class"))
+        first = F.min(F.struct("n", "doc_id", "class_id")).alias("lead")
+        leads = members.join(sizes, "class_id").groupBy("band").agg(first).select("band", F.col("lead.doc_id").alias("lead"), F.col("lead.class_id").alias("lead_class"))
         leads = stored(leads, "leads")
         pairs = members.join(leads, "band").filter("class_id <> lead_class").select(F.greatest("doc_id", "lead").alias("doc_id"), F.least("doc_id", "lead").alias("lead")).distinct()
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
         both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("lead_text")), "lead")
-        found = both.mapInPandas(_similar, "doc_id bigint, lead bigint")
-        links = stored(found if links is None else links.union(found), "similar")
+        found = stored(both.mapInPandas(_similar, "doc_id bigint, lead bigint"), "similar")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
         classes = stored(components(links), "classes")
         members = members.join(leads.select("band", F.col("lead").alias("doc_id")), ["band", "doc_id"], "leftanti").drop("class_id")
-        leaders *= 4
     own = sketches.join(heads.select("content", "size", "head"), ["content", "size"])
     if classes is None:
         return own.select("doc_id", F.col("head").alias("class_id"))
