@@ -22,8 +22,8 @@ BUCKETS = 2**20
 STEMS = (4, 5)
 FACTORS = 4
 # Adam steps; each text of a small sample is seen more often.
-STEPS = 1_600
-BATCH = 256
+STEPS = 2_500
+BATCH = 32
 RATE = 0.05
 DECAY = 1e-4
 # Terms enter the machine if their log-odds in toxic texts is this many deviations from even.
@@ -75,8 +75,8 @@ def fit(toxic: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, np.ndar
     first, second = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state]
     order = np.argsort([len(k) for k in kept], kind="stable")
     batches = np.array_split(order, max(1, n // BATCH))
-    step = 0
-    for _ in range(-(-STEPS // len(batches))):
+    step, rounds = 0, -(-STEPS // len(batches))
+    for _ in range(rounds):
         for i in rng.permutation(len(batches)):
             chosen = batches[i]
             counted = np.arange(max(1, max(len(kept[j]) for j in chosen)))[None, :] < np.array([len(kept[j]) for j in chosen])[:, None]
@@ -91,7 +91,7 @@ def fit(toxic: np.ndarray, terms: list[np.ndarray]) -> tuple[np.ndarray, np.ndar
             for x, slope, m, v in zip(state, slopes, first, second):
                 m += 0.1 * (slope - m)
                 v += 0.001 * (slope**2 - v)
-                x -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+                x -= RATE * (1 - step / (rounds * len(batches) + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return buckets, state[1][:-1], state[2][:-1], float(state[0][0])
 
 
