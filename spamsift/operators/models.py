@@ -37,7 +37,9 @@ TEST_SHARE = {"logreg": 0.4, "sgd": 0.4, "forest": 0.33, "kmeans": 0.4}
 SPLIT_SEED = 42
 
 # Settings as the original drivers use them.
-LOGREG_MAX_ITER = 100
+# L-BFGS stops when the loss changes by less than this share; looser limits end short of the optimum.
+LOGREG_MAX_ITER = 2_000
+LOGREG_TOL = 1e-12
 SVM_ALPHA = 1e-4
 SVM_MAX_ITER = 1000
 SVM_TOL = 1e-4
@@ -99,17 +101,22 @@ def population_scaler(train: DataFrame, features: str = "features", output: str
     return ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol=features, outputCol=output)
 
 
+def logistic_regression(n_train: int, **settings) -> LogisticRegression:
+    """Half the squared weights plus the summed log loss over ``n_train`` rows, fitted to the optimum."""
+    return LogisticRegression(
+        regParam=1.0 / max(n_train, 1),
+        elasticNetParam=0.0,
+        standardization=False,
+        maxIter=LOGREG_MAX_ITER,
+        tol=LOGREG_TOL,
+        **settings,
+    )
+
+
 def fit_predict(model: str, train: DataFrame, test: DataFrame, n_train: int) -> DataFrame:
     """Fit ``model`` on ``train`` (features, label) and add ``prediction`` to ``test``."""
     if model == "logreg":
-        estimator = LogisticRegression(
-            regParam=1.0 / max(n_train, 1),
-            elasticNetParam=0.0,
-            standardization=False,
-            maxIter=LOGREG_MAX_ITER,
-            tol=1e-4,
-        )
-        return estimator.fit(train).transform(test)
+        return logistic_regression(n_train).fit(train).transform(test)
     if model == "sgd":
         scaler = population_scaler(train)
         estimator = LinearSVC(

@@ -7,7 +7,6 @@ with a body), then the body length.  Labels are pinned: 'ham' 0.0, 'spam' 1.0.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,29 +113,23 @@ def corpus_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | None = None) -> DataFrame:
-    """Fit L2 logistic regression on the whole labelled corpus and save its weight per dimension.
+    """Weights of L2 logistic regression on the whole labelled corpus: ``index, weight``.
 
-    Rows: one per vocabulary term (term, term_index, idf, weight), then the length
-    dimension and the intercept with a null term.  The table is written and read back.
+    ``index`` is the term's place in the corpus vocabulary, the next one stands for the length and
+    -1 for the intercept.  The weights and the vocabulary are written as tables ``weights`` and
+    ``vocabulary`` under ``save_path``, from which streams can be scored.
     """
+    path = save_path or scratch_path(spark, "logistic-model")
     corpus = read_mail_corpus(spark, data_dir)
-    vocab = models.collect_vocabulary(features.corpus_vocabulary(corpus))
+    features.corpus_vocabulary(corpus).write.mode("errorifexists").parquet(f"{path}/vocabulary")
+    vocab = models.collect_vocabulary(spark.read.parquet(f"{path}/vocabulary"))
     labelled = labelled_corpus(corpus)
     data = sized_by_rows(models.featurize(labelled, vocab, "body"), labelled.count())
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
-        fitted = LogisticRegression(
-            regParam=1.0 / max(n, 1), standardization=False, maxIter=models.LOGREG_MAX_ITER, tol=1e-4
-        ).fit(data)
+        fitted = models.logistic_regression(data.count()).fit(data)
     finally:
         data.unpersist()
-    weights = fitted.coefficients.toArray().tolist()
-    rows = [(term, i, vocab.idf[i], float(weights[i]), "term") for i, term in enumerate(vocab.terms)]
-    rows.append((None, vocab.size, None, float(weights[vocab.size]), "length"))
-    rows.append((None, -1, None, float(fitted.intercept), "intercept"))
-    schema = "term string, term_index int, idf double, weight double, dimension string"
-    table = spark.createDataFrame(rows, schema)
-    path = save_path or scratch_path(spark, "logistic-model")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rows = [*enumerate(fitted.coefficients.toArray().tolist()), (-1, float(fitted.intercept))]
+    spark.createDataFrame(rows, "index int, weight double").write.mode("errorifexists").parquet(f"{path}/weights")
+    return spark.read.parquet(f"{path}/weights")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spamsift.session import apply_defaults
+
 FEED_LINES = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -97,7 +99,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
+    """Read one input table from ``data_dir`` with its declared schema, in a session set to UTC."""
+    apply_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -18,7 +18,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.functions.frames import with_totals
 from spamsift.functions.metrics import score_columns
 from spamsift.operators import ingest, models, refit, saved_models
 from spamsift.operators.features import term_frequencies
@@ -42,10 +41,11 @@ def maintain_totals(
     epoch: int,
     keys: list[str],
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    least: tuple[str, ...] = (),
 ) -> None:
     """Record this epoch's additive ``partial`` and refresh the totals of the key buckets it touched.
 
-    ``partial`` has the key columns and numeric columns to be summed.  Partials
+    ``partial`` has the key columns and others to be summed, or of which the ``least`` is kept.  Partials
     are stored per (bucket, epoch), so refreshing reads only the touched
     buckets' history, and a replayed epoch rewrites its own partitions.
     """
@@ -58,17 +58,20 @@ def maintain_totals(
         .partitionBy(BUCKET, "epoch")
         .parquet(partials_path)
     )
-    stored = spark.read.parquet(partials_path)
+    stored = spark.read.schema(staged.schema).parquet(partials_path)
     touched = [r[BUCKET] for r in stored.where(F.col("epoch") == epoch).select(BUCKET).distinct().collect()]
-    if not touched:
-        return
     totals = (
         stored.where(F.col(BUCKET).isin(touched) & (F.col("epoch") <= epoch))
         .groupBy(BUCKET, *keys)
-        .agg(*[F.sum(c).alias(c) for c in values])
+        .agg(*[(F.min(c) if c in least else F.sum(c)).alias(c) for c in values])
     )
     if finish is not None:
         totals = finish(totals)
+    if not touched:
+        if not exists(spark, tables.path(name)):
+            # An empty file keeps the columns, so that the table can be read before any row comes.
+            totals.drop(BUCKET).limit(0).coalesce(1).write.parquet(f"{tables.path(name)}/{BUCKET}=-1")
+        return
     (
         totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -179,21 +182,17 @@ def minute_traffic_query(
 
 def term_doc_freq_handler(spark: SparkSession, lines: DataFrame, epoch: int, tables: Tables) -> None:
     messages = ingest.envelope_messages(lines)
-    tf = term_frequencies(messages, ["line_id", "msg_key"], "feature1")
-    partial = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("count"))
-    maintain_totals(spark, tables, "term_stats", partial, epoch, ["term"])
-    docs = messages.agg(F.count(F.lit(1)).alias("n_docs")).withColumn("all", F.lit(1))
-    maintain_totals(spark, tables, "doc_count", docs, epoch, ["all"])
+    tf = term_frequencies(messages, ["line_id", "msg_key"], "feature1", ["batch_time"])
+    partial = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("count"), F.min("batch_time").alias("first_batch"))
+    maintain_totals(spark, tables, "term_stats", partial, epoch, ["term"], least=("first_batch",))
 
 
 def term_doc_freq_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
-    """Global term statistics over all batches seen: documents holding each term and occurrences."""
+    """Per term over all batches seen: occurrences, messages holding it and its first batch."""
     tables = _run(spark, feed_folder, term_doc_freq_handler, root, "term-stats", file_glob)
-    n_docs = read_totals(spark, tables, "doc_count").select("n_docs")
-    stats = read_totals(spark, tables, "term_stats")
-    return with_totals(stats, n_docs).select("term", "doc_freq", "count", "n_docs")
+    return read_totals(spark, tables, "term_stats").select("term", "count", "doc_freq", "first_batch")
 
 
 # ---------------------------------------------------------------- late line alerts
@@ -290,6 +289,7 @@ def refit_handler(model_names: list[str], test_share: float) -> Handler:
     def handle(spark: SparkSession, lines: DataFrame, epoch: int, tables: Tables) -> None:
         batch_status_handler(spark, lines, epoch, tables)
         write_epoch(ingest.envelope_messages(lines), tables, "messages", epoch)
+        write_epoch(ingest.rejected_lines(lines), tables, "rejects", epoch)
         touched = lines.select("batch_time").distinct()
         messages = (
             spark.read.parquet(tables.path("messages"))
@@ -298,6 +298,8 @@ def refit_handler(model_names: list[str], test_share: float) -> Handler:
             .drop("epoch")
         )
         prepared = refit.prepare(messages, test_share, models.SPLIT_SEED, f"{tables.root}/_work/epoch={epoch}")
+        if not prepared.plan:
+            return
         results = refit.fit_batches(spark, prepared, model_names)
         results.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spamsift.session import path_exists
+from spamsift.session import apply_defaults, is_folder, path_exists
 from spamsift.sources.tables import FEED_LINES
 
 EPOCH = "epoch"
@@ -31,6 +31,10 @@ def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The feed as a stream of lines: Parquet files in ``folder`` matching ``file_glob``, explicit schema."""
+    apply_defaults(spark)
+    if is_folder(spark, f"{folder}/{file_glob}"):
+        # A table of several part files is a folder of its own.
+        folder, file_glob = f"{folder}/{file_glob}", "*.parquet"
     reader = spark.readStream.schema(FEED_LINES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
