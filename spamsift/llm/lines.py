@@ -39,7 +39,7 @@ def without_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     Lines are compared without the white space around them; blank lines stay.  Every row stays: a
     text that would lose over a quarter of its characters is a copy of another page and is left
     whole, as are null and empty texts and rows with a null ``doc_id``.  A column ``n_chars`` is
-    brought up to date.
+    brought up to date; columns named ``_wide``, ``_cut`` or ``n_cut`` are not carried over.
     """
     split = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     hashes = F.array_distinct(F.transform(split, line_hash))
@@ -53,10 +53,10 @@ def without_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     )
     small = F.length("_cut.text") >= (1 - MOST_CUT) * F.length("text")
     changed = {"text": F.when(small, F.col("_cut.text")).otherwise(F.col("text")), "n_cut": F.when(small, F.col("_cut.n")).otherwise(0).cast("long")}
-    out = docs.join(holders, "doc_id", "left").withColumn("_cut", cut).withColumns(changed)
+    out = docs.drop("_wide", "_cut").join(holders, "doc_id", "left").withColumn("_cut", cut).withColumns(changed)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, "n_cut")
+    return out.select(*(c for c in docs.columns if c not in ("_wide", "_cut", "n_cut")), "n_cut")
 
 
 def boilerplate_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,42 +51,30 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted suffixes that start like the one before or after; ``whole``: for 50 words, in another document.
+    """Sorted suffixes that start like the one before or after.
 
     The first and last suffix of a batch are always kept: their neighbour may stand elsewhere.
     What is kept too much is sorted out when windows are compared.
     """
     for batch in batches:
-        block, after, doc = (batch[c].to_numpy() for c in ("block", "next_block", "doc_id"))
+        block = batch["block"].to_numpy()
         same = np.r_[True, block[1:] == block[:-1], True]
-        whole = np.r_[False, (block[1:] == block[:-1]) & (after[1:] == after[:-1]) & (after[1:] != 0) & (doc[1:] != doc[:-1]), False]
-        yield batch[["doc_id", "place"]].assign(whole=whole[1:] | whole[:-1])[same[1:] | same[:-1]]
+        yield batch.loc[same[1:] | same[:-1], ["doc_id", "place"]]
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows of 50 words around the matched suffixes, with their character spans.
-
-    Inside a stretch that whole matches cover already, only these matches' own windows are given.
-    """
+    """All windows of 50 words that reach over a matched suffix's first block, with their character spans."""
     memo = WordHashes()
     for batch in batches:
-        for start in range(0, len(batch), 500):
+        for start in range(0, len(batch), 200):
             frames = []
-            for doc_id, text, places, whole in batch.iloc[start : start + 500][["doc_id", "text", "places", "whole"]].itertuples(index=False):
+            for doc_id, text, places in batch.iloc[start : start + 200][["doc_id", "text", "places"]].itertuples(index=False):
                 spans = np.array([m.span() for m in WORD.finditer(text)])
                 hashes = window_hashes(memo.of(text.encode().split()), PASSAGE)
-                n = len(hashes)
-                sure = np.zeros(n, bool)
-                sure[np.array(whole, np.int64)] = True
-                steps = np.zeros(len(spans) + 1, np.int64)
-                np.add.at(steps, np.flatnonzero(sure), 1)
-                np.add.at(steps, np.flatnonzero(sure) + PASSAGE, -1)
-                open_words = np.r_[0, np.cumsum(np.cumsum(steps)[:-1] == 0)]
-                near = np.zeros(n + REACH, np.int64)
-                places = np.array(places, np.int64)
-                np.add.at(near, np.maximum(places - REACH + 1, 0), 1)
-                np.add.at(near, np.minimum(places + 1, n), -1)
-                at = np.flatnonzero(sure | ((np.cumsum(near)[:n] > 0) & (open_words[PASSAGE:] > open_words[:n])))
+                near = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(near, np.clip(np.array(places) - REACH + 1, 0, len(hashes)), 1)
+                np.add.at(near, np.clip(np.array(places) + 1, 0, len(hashes)), -1)
+                at = np.flatnonzero(np.cumsum(near)[:-1] > 0)
                 frames.append(pd.DataFrame({"window": hashes[at].view(np.int64), "doc_id": doc_id, "start": spans[at, 0], "end": spans[at + PASSAGE - 1, 1]}))
             yield pd.concat(frames)
 
@@ -103,8 +91,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     suffixes = stored(text_bytes(docs, "doc_id").mapInPandas(_suffixes, "block bigint, next_block bigint, doc_id bigint, place bigint"), "suffixes")
     order = ["block", "next_block", "doc_id", "place"]
-    matched = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "doc_id bigint, place bigint, whole boolean")
-    places = matched.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"))
+    matched = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "doc_id bigint, place bigint")
+    places = matched.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     windows = stored(docs.join(places, "doc_id").mapInPandas(_windows, "window bigint, doc_id bigint, start bigint, end bigint"), "windows")
     shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last").drop("last")
     found = windows.join(shared, "window").groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))

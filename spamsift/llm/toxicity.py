@@ -105,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Fit the machine on up to ``sample_rows`` texts of ``docs`` whose ``doc_id`` has a 0/1 ``toxic`` label."""
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("bigint").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = text_bytes(docs.join(F.broadcast(sample), "doc_id"), "toxic")
+    texts = text_bytes(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxic")
     found = texts.mapInPandas(_terms, "toxic bigint, terms array<int>").repartition(1)
     row = found.mapInPandas(_fit_sample, "buckets array<int>, weights array<double>, vectors array<double>, bias double").first()
     return np.array(row.buckets, np.int64), np.array(row.weights), np.array(row.vectors).reshape(-1, FACTORS), row.bias
