@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamsift.llm.common import stored
+
 # Host, path and verdict of the rules that label pages; the longest fitting one counts.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"))
 # A page passes if the chance of a good outcome is above 0.5 by this many deviations.
@@ -41,23 +43,26 @@ def posterior(pages: DataFrame) -> DataFrame:
     labels = F.regexp_extract("host", r"[^.]+\.[^.]+$", 0)
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
     hosts = hosts.withColumns({"suffix": F.regexp_extract("host", r"[^.]*$", 0), "domain": F.when(labels == "", F.col("host")).otherwise(labels)})
-    total = hosts.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"))
-    hosts = hosts.withColumn("one", F.lit(1)).join(F.broadcast(total.withColumn("one", F.lit(1))), "one").drop("one")
+    hosts = stored(hosts, "hosts")
+    total = hosts.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    hosts = hosts.withColumn("mean", F.lit((total[0] + 1) / (total[1] + 2)))
     for level in LEVELS:
         above = hosts.groupBy(level).agg(F.sum("n").alias("level_n"), F.sum("k").alias("level_k"), F.first("mean").alias("level_mean"))
-        above = above.withColumn("one", F.lit(1))
+        above = stored(above, "levels")
         share = F.col("level_k") / F.greatest("level_n", F.lit(1))
         # Variance between groups beyond that of drawing n outcomes each.
-        spread = above.filter("level_n > 1").groupBy("one").agg(
+        spread = above.filter("level_n > 1").agg(
             F.avg((share - F.col("level_mean")) ** 2).alias("spread"),
             F.avg(F.col("level_mean") * (1 - F.col("level_mean"))).alias("even"),
             F.avg(F.col("level_mean") * (1 - F.col("level_mean")) / F.col("level_n")).alias("noise"),
         )
-        strength = F.greatest(F.lit(STRENGTHS[0]), F.least(F.lit(STRENGTHS[1]), F.col("even") / F.greatest(F.col("spread") - F.col("noise"), F.lit(1e-6))))
-        above = above.join(F.broadcast(spread), "one", "left").withColumn("strength", F.coalesce(strength, F.lit(STRENGTHS[0])))
-        weight = F.col("level_n") + F.col("strength")
-        above = above.select(level, ((F.col("level_k") + F.col("strength") * F.col("level_mean")) / weight).alias("mean"), weight.alias("weight"))
-        hosts = hosts.drop("mean", "weight").join(above, level)
+        found = spread.first()
+        strength = STRENGTHS[0]
+        if found.spread is not None:
+            strength = max(strength, min(STRENGTHS[1], found.even / max(found.spread - found.noise, 1e-6)))
+        weight = F.col("level_n") + strength
+        above = above.select(level, ((F.col("level_k") + strength * F.col("level_mean")) / weight).alias("mean"), weight.alias("weight"))
+        hosts = stored(hosts.drop("mean", "weight").join(above, level), "hosts")
     return hosts.select("host", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("deviation"))
 
 
