@@ -101,14 +101,14 @@ def population_scaler(train: DataFrame, features: str = "features", output: str
     return ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol=features, outputCol=output)
 
 
-def logistic_regression(n_train: int, **settings) -> LogisticRegression:
-    """Half the squared weights plus the summed log loss over ``n_train`` rows, fitted to the optimum."""
+def logistic_regression(n_train: int, max_iter: int = LOGREG_MAX_ITER, tol: float = LOGREG_TOL, **settings) -> LogisticRegression:
+    """Half the squared weights plus the summed log loss over ``n_train`` rows, fitted to the optimum by default."""
     return LogisticRegression(
         regParam=1.0 / max(n_train, 1),
         elasticNetParam=0.0,
         standardization=False,
-        maxIter=LOGREG_MAX_ITER,
-        tol=LOGREG_TOL,
+        maxIter=max_iter,
+        tol=tol,
         **settings,
     )
 
