@@ -38,7 +38,7 @@ SPLIT_SEED = 42
 
 # Settings as the original drivers use them.
 # L-BFGS stops when the loss changes by less than this share; looser limits end short of the optimum.
-LOGREG_MAX_ITER = 2_000
+LOGREG_MAX_ITER = 500
 LOGREG_TOL = 1e-12
 SVM_ALPHA = 1e-4
 SVM_MAX_ITER = 1000
