@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.llm.common import WordHashes, mix, stored, text_bytes, window_hashes
@@ -21,6 +21,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 24 bands of 5 places: a pair at 0.8 shares no band with a chance of 1 in 14,000.
 BANDS, ROWS = 24, 5
+# A pair at 0.8 agrees in fewer of the 120 places with a chance of 1 in 10,000.
+AGREED = 78
+# Leads of a band in its first round; each further round has so many times more.
+MORE_LEADS = 16
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -74,13 +78,22 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = [shingles(memo.of(text.lower().split())) for text in part["text"]]
             keys, counts = (np.concatenate(x) for x in zip(*found))
             sizes = [len(k) for k, _ in found]
-            places = signatures(keys, counts, np.repeat(np.arange(len(part)), sizes), len(part)).reshape(len(part), BANDS, ROWS)
+            places = signatures(keys, counts, np.repeat(np.arange(len(part)), sizes), len(part))
+            short = [row.tobytes() for row in (mix(places) & np.uint64(255)).astype(np.uint8)]
+            places = places.reshape(len(part), BANDS, ROWS)
             bands = np.arange(BANDS, dtype=np.uint64)[None, :]
             for i in range(ROWS):
                 bands = mix(bands * STEP + places[:, :, i])
             content = [int((mix(k) * mix(n.astype(np.uint64))).sum().view(np.int64)) for k, n in found]
             rows = [list(b) if size else [] for b, size in zip(bands.view(np.int64), sizes)]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "size": sizes, "bands": rows})
+            yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "size": sizes, "signature": short, "bands": rows})
+
+
+def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs whose signatures agree in ``AGREED`` places or more."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, BANDS * ROWS) for c in ("signature", "lead_signature"))
+        yield batch.loc[(one == other).sum(axis=1) >= AGREED, ["doc_id", "lead"]]
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,47 +127,60 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def linked_classes(links: DataFrame) -> DataFrame:
+    """``doc_id, class_id, n`` for every linked id: its class and the class's number of ids."""
+    classes = stored(components(links), "classes")
+    sizes = classes.groupBy("class_id").agg((F.count("*") + 1).alias("n"))
+    return stored(classes.join(sizes, "class_id").select("doc_id", "class_id", "n").union(sizes.select("class_id", "class_id", "n")), "classes")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of near copies of every document: ``doc_id, class_id``, the class's least ``doc_id``.
 
     Two texts are linked if their multisets of five lower-case words overlap by 0.8 or more, and
     classes are what links connect.  Texts of equal multisets are compared once.  In each shared
-    band a member of the smallest class (at first the least id) leads: it is compared with every
-    member outside its class, then leaves.  Rounds go on until one finds no new link.  Null and
-    empty texts form one class; null ids are left out.
+    band members of the smallest classes (at first the least id) lead: they are compared with every
+    member outside their class, by signature and then by text, and leave.  One member leads in the
+    first round, 16 in the second, and so on, until a round finds no new link; bands of up to 18
+    members are always compared in full.  Null and empty texts form one class; null ids are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    sketches = stored(text_bytes(docs, "doc_id").mapInPandas(_sketches, "doc_id bigint, content bigint, size bigint, bands array<bigint>"), "sketches")
-    heads = sketches.groupBy("content", "size").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"))
-    heads = stored(heads, "heads")
-    members = heads.select(F.col("head").alias("doc_id"), F.explode("bands").alias("band"))
+    sketched = "doc_id bigint, content bigint, size bigint, signature binary, bands array<bigint>"
+    sketches = stored(text_bytes(docs, "doc_id").mapInPandas(_sketches, sketched), "sketches")
+    first = F.min_by(F.struct("signature", "bands"), "doc_id").alias("first")
+    heads = stored(sketches.groupBy("content", "size").agg(F.min("doc_id").alias("head"), first).select("content", "size", "head", "first.*"), "heads")
+    members = heads.select(F.col("head").alias("doc_id"), "signature", F.explode("bands").alias("band"))
     full = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     members = stored(members.join(full, "band"), "bands")
     texts = stored(text_bytes(docs, "doc_id").dropDuplicates(["doc_id"]).join(members.select("doc_id").distinct(), "doc_id", "leftsemi"), "texts")
-    links = classes = None
+    classes, n_leads = None, 1
     while True:
         if classes is None:
-            placed = members.withColumn("class_id", F.col("doc_id"))
+            placed = members.withColumns({"class_id": F.col("doc_id"), "n": F.lit(1)})
         else:
-            placed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+            placed = members.join(classes, "doc_id", "left").withColumns({"class_id": F.coalesce("class_id", "doc_id"), "n": F.coalesce("n", F.lit(1))})
         mixed = placed.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a < b").select("band")
-        members = stored(placed.join(mixed, "band"), "bands")
-        sizes = members.groupBy("class_id").agg(F.countDistinct("doc_id").alias("n"))
-        first = F.min(F.struct("n", "doc_id", "class_id")).alias("lead")
-        leads = members.join(sizes, "class_id").groupBy("band").agg(first).select("band", F.col("lead.doc_id").alias("lead"), F.col("lead.class_id").alias("lead_class"))
-        leads = stored(leads, "leads")
-        pairs = members.join(leads, "band").filter("class_id <> lead_class").select(F.greatest("doc_id", "lead").alias("doc_id"), F.least("doc_id", "lead").alias("lead")).distinct()
+        placed = stored(placed.join(mixed, "band"), "bands")
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "class_id", "doc_id"))
+        leads = placed.withColumn("rank", rank).filter(F.col("rank") <= n_leads)
+        leads = stored(leads.select("band", F.col("doc_id").alias("lead"), F.col("class_id").alias("lead_class"), F.col("signature").alias("lead_signature")), "leads")
+        if leads.isEmpty():
+            break
+        pairs = placed.join(leads, "band").filter("class_id <> lead_class").select("doc_id", "signature", "lead", "lead_signature")
+        pairs = pairs.mapInPandas(_agreeing, "doc_id bigint, lead bigint").select(F.greatest("doc_id", "lead").alias("doc_id"), F.least("doc_id", "lead").alias("lead")).distinct()
         both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("lead_text")), "lead")
         found = stored(both.mapInPandas(_similar, "doc_id bigint, lead bigint"), "similar")
-        if found.isEmpty():
+        if not found.isEmpty():
+            known = found if classes is None else found.union(classes.filter("class_id < doc_id").select("doc_id", "class_id"))
+            classes = linked_classes(known)
+        elif n_leads > 1:
             break
-        links = found if links is None else links.union(found)
-        classes = stored(components(links), "classes")
-        members = members.join(leads.select("band", F.col("lead").alias("doc_id")), ["band", "doc_id"], "leftanti").drop("class_id")
+        members = placed.join(leads.select("band", F.col("lead").alias("doc_id")), ["band", "doc_id"], "leftanti").select("doc_id", "signature", "band")
+        n_leads *= MORE_LEADS
     own = sketches.join(heads.select("content", "size", "head"), ["content", "size"])
     if classes is None:
         return own.select("doc_id", F.col("head").alias("class_id"))
-    classes = classes.withColumnRenamed("doc_id", "head")
+    classes = classes.select(F.col("doc_id").alias("head"), "class_id")
     return own.join(classes, "head", "left").select("doc_id", F.coalesce("class_id", "head").alias("class_id"))
 
 
