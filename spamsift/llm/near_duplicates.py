@@ -21,7 +21,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 24 bands of 5 places: a pair at 0.8 shares no band with a chance of 1 in 14,000.
 BANDS, ROWS = 24, 5
-# A pair at 0.8 agrees in fewer of the 120 places with a chance of 1 in 10,000.
+# A pair at 0.8 agrees in fewer of the 120 places with a chance of 1 in 27,000.
 AGREED = 78
 # Leads of a band in its first round; each further round has so many times more.
 MORE_LEADS = 16
