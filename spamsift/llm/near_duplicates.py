@@ -21,10 +21,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 24 bands of 5 places: a pair at 0.8 shares no band with a chance of 1 in 14,000.
 BANDS, ROWS = 24, 5
-# A pair at 0.8 agrees in fewer of the 120 places with a chance of 1 in 27,000.
-AGREED = 78
-# Leads of a band in its first round; each further round has so many times more.
-MORE_LEADS = 16
+# Shingle counts are also kept in so many bins: what two texts share in them is never below their true overlap.
+BINS = 512
+# Members of a band are compared in cells of about so many.
+CELL = 1000
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -70,6 +70,17 @@ def signatures(keys: np.ndarray, counts: np.ndarray, owners: np.ndarray, texts:
         live = np.flatnonzero(time <= limit[owner])
 
 
+def _near(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return common >= SIMILARITY * (total - common)
+
+
+def _binned(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, int]:
+    """Shingle counts by bin, a byte each, in a unit that lets the largest fit; rounded up."""
+    bins = np.bincount((keys % np.uint64(BINS)).astype(np.int64), counts, BINS).astype(np.int64)
+    unit = max(1, -(-int(bins.max()) // 255))
+    return (-(-bins // unit)).astype(np.uint8).tobytes(), unit
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     memo = WordHashes()
     for batch in batches:
@@ -78,22 +89,58 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = [shingles(memo.of(text.lower().split())) for text in part["text"]]
             keys, counts = (np.concatenate(x) for x in zip(*found))
             sizes = [len(k) for k, _ in found]
-            places = signatures(keys, counts, np.repeat(np.arange(len(part)), sizes), len(part))
-            short = [row.tobytes() for row in (mix(places) & np.uint64(255)).astype(np.uint8)]
-            places = places.reshape(len(part), BANDS, ROWS)
+            places = signatures(keys, counts, np.repeat(np.arange(len(part)), sizes), len(part)).reshape(len(part), BANDS, ROWS)
             bands = np.arange(BANDS, dtype=np.uint64)[None, :]
             for i in range(ROWS):
                 bands = mix(bands * STEP + places[:, :, i])
             content = [int((mix(k) * mix(n.astype(np.uint64))).sum().view(np.int64)) for k, n in found]
             rows = [list(b) if size else [] for b, size in zip(bands.view(np.int64), sizes)]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "size": sizes, "signature": short, "bands": rows})
+            bins, units = zip(*(_binned(k, n) for k, n in found))
+            total = [int(n.sum()) for _, n in found]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "content": content, "size": sizes, "total": total, "bins": bins, "unit": units, "bands": rows})
 
 
-def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs whose signatures agree in ``AGREED`` places or more."""
+def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``cell``, cut anew so that no cell is split."""
+    rest = None
     for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, BANDS * ROWS) for c in ("signature", "lead_signature"))
-        yield batch.loc[(one == other).sum(axis=1) >= AGREED, ["doc_id", "lead"]]
+        if len(batch):
+            batch = batch if rest is None else pd.concat([rest, batch])
+            cut = int(np.searchsorted(batch["cell"].to_numpy(), batch["cell"].iloc[-1]))
+            yield batch.iloc[:cut]
+            rest = batch.iloc[cut:]
+    if rest is not None:
+        yield rest
+
+
+def _candidates(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
+    """Pairs of a cell that stand in different classes and may be similar by their binned counts.
+
+    Unless ``every`` pair is asked for, classes that a pair joins count as one from then on, so a cell has
+    fewer pairs than members.
+    """
+    for part in _whole_cells(batches):
+        cell, ids, classes, block, total = (part[c].to_numpy() for c in ("cell", "doc_id", "class_id", "block", "total"))
+        classes = classes.copy()
+        bins = np.frombuffer(b"".join(part["bins"]), np.uint8).reshape(-1, BINS) * part["unit"].to_numpy(np.uint32)[:, None]
+        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(part) else []
+        pairs = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(starts, np.r_[starts[1:], len(part)]):
+            two = block[start:end].min() < block[start:end].max()
+            for lead in range(start, end - 1):
+                apart = classes[lead + 1 : end] != classes[lead]
+                if two:  # members of one block meet in that block's own cell
+                    apart &= block[lead + 1 : end] != block[lead]
+                at = np.flatnonzero(apart) + lead + 1
+                if len(at):
+                    at = at[_near(np.minimum(bins[at], bins[lead]).sum(axis=1), total[at] + total[lead])]
+                if len(at):
+                    pairs.append(np.stack([ids[at], np.full(len(at), ids[lead])]))
+                    if not every:
+                        own = classes[start:end]
+                        own[np.isin(own, own[at - start])] = classes[lead]
+        one, other = np.concatenate(pairs, axis=1)
+        yield pd.DataFrame({"doc_id": np.maximum(one, other), "lead": np.minimum(one, other)}).drop_duplicates()
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,84 +151,74 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for one, other in zip(batch["text"], batch["lead_text"]):
             (a, m), (b, n) = shingles(memo.of(one.lower().split())), shingles(memo.of(other.lower().split()))
             _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            common = np.minimum(m[i], n[j]).sum()
-            keep.append(common >= SIMILARITY * (m.sum() + n.sum() - common))
+            keep.append(_near(np.minimum(m[i], n[j]).sum(), m.sum() + n.sum()))
         yield batch.loc[keep, ["doc_id", "lead"]]
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for every linked id: the least id that it reaches over ``doc_id, lead`` links.
+    """``doc_id, class_id``: the least id that each linked id reaches over ``doc_id, lead`` links; least ids have no row.
 
-    Each pass moves links towards the least neighbour, until only stars are left.
+    Each pass ties every id's larger neighbours, and then its smaller ones, to its least neighbour, until only
+    stars are left.
     """
-    links, before = stored(links.distinct(), "links"), None
+    links, before = stored(links.select(F.greatest("doc_id", "lead").alias("doc_id"), F.least("doc_id", "lead").alias("lead")).distinct(), "links"), None
     while True:
         both = links.union(links.select("lead", "doc_id"))
         least = both.groupBy("doc_id").agg(F.least(F.min("lead"), F.col("doc_id")).alias("least"))
-        large = both.filter("lead > doc_id").join(least, "doc_id").select(F.col("lead").alias("doc_id"), F.col("least").alias("lead"))
-        down = large.unionByName(least.select("doc_id", F.col("least").alias("lead")).filter("lead < doc_id")).distinct()
-        links = stored(down, "links")
+        larger = both.filter("lead > doc_id").join(least, "doc_id").select(F.col("lead").alias("doc_id"), F.col("least").alias("lead")).distinct()
+        least = larger.groupBy("doc_id").agg(F.min("lead").alias("least"))
+        smaller = larger.join(least, "doc_id").filter("lead > least").select(F.col("lead").alias("doc_id"), F.col("least").alias("lead"))
+        links = stored(smaller.union(least).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("doc_id", "lead").cast("decimal(38,0)"))).first()
         if now == before:
-            return links.groupBy("doc_id").agg(F.min("lead").alias("class_id"))
+            return links.select("doc_id", F.col("lead").alias("class_id"))
         before = now
 
 
-def linked_classes(links: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n`` for every linked id: its class and the class's number of ids."""
-    classes = stored(components(links), "classes")
-    sizes = classes.groupBy("class_id").agg((F.count("*") + 1).alias("n"))
-    return stored(classes.join(sizes, "class_id").select("doc_id", "class_id", "n").union(sizes.select("class_id", "class_id", "n")), "classes")
+def _links(members: DataFrame, heads: DataFrame, texts: DataFrame, every: bool) -> DataFrame:
+    """Similar pairs ``doc_id, lead`` among ``members`` (``band, doc_id, class_id``) of different classes.
+
+    A band's members are dealt into blocks.  Each block is compared in itself, and with all others if ``every``
+    pair is asked for.
+    """
+    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+    bands = bands.filter("a < b").select("band", F.ceil(F.col("n") / CELL).alias("blocks"))
+    dealt = members.join(bands, "band").withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), "blocks"))
+    met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)) if every else F.col("block")
+    dealt = dealt.withColumn("met", met).withColumn("cell", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")))
+    cells = dealt.select("cell", "doc_id", "class_id", "block").join(heads.select(F.col("head").alias("doc_id"), "total", "bins", "unit"), "doc_id")
+    cells = cells.repartition("cell").sortWithinPartitions("cell", "doc_id")
+    pairs = stored(cells.mapInPandas(lambda b: _candidates(b, every), "doc_id bigint, lead bigint").distinct(), "pairs")
+    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("lead_text")), "lead")
+    return stored(both.mapInPandas(_similar, "doc_id bigint, lead bigint"), "similar")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of near copies of every document: ``doc_id, class_id``, the class's least ``doc_id``.
 
     Two texts are linked if their multisets of five lower-case words overlap by 0.8 or more, and
-    classes are what links connect.  Texts of equal multisets are compared once.  In each shared
-    band members of the smallest classes (at first the least id) lead: they are compared with every
-    member outside their class, by signature and then by text, and leave.  One member leads in the
-    first round, 16 in the second, and so on, until a round finds no new link; bands of up to 18
-    members are always compared in full.  Null and empty texts form one class; null ids are left out.
+    classes are what links connect.  Texts of equal multisets are compared once.  Texts that share a
+    band are compared twice, by binned counts and then by text: first for links enough to join most
+    classes, then for every pair that still stands in different classes.  Null and empty texts form
+    one class; null ids are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    sketched = "doc_id bigint, content bigint, size bigint, signature binary, bands array<bigint>"
+    sketched = "doc_id bigint, content bigint, size bigint, total bigint, bins binary, unit bigint, bands array<bigint>"
     sketches = stored(text_bytes(docs, "doc_id").mapInPandas(_sketches, sketched), "sketches")
-    first = F.min_by(F.struct("signature", "bands"), "doc_id").alias("first")
+    first = F.min_by(F.struct("total", "bins", "unit", "bands"), "doc_id").alias("first")
     heads = stored(sketches.groupBy("content", "size").agg(F.min("doc_id").alias("head"), first).select("content", "size", "head", "first.*"), "heads")
-    members = heads.select(F.col("head").alias("doc_id"), "signature", F.explode("bands").alias("band"))
-    full = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = stored(members.join(full, "band"), "bands")
+    members = heads.select(F.col("head").alias("doc_id"), F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    members = stored(members.join(shared, "band"), "members")
     texts = stored(text_bytes(docs, "doc_id").dropDuplicates(["doc_id"]).join(members.select("doc_id").distinct(), "doc_id", "leftsemi"), "texts")
-    classes, n_leads = None, 1
-    while True:
-        if classes is None:
-            placed = members.withColumns({"class_id": F.col("doc_id"), "n": F.lit(1)})
-        else:
-            placed = members.join(classes, "doc_id", "left").withColumns({"class_id": F.coalesce("class_id", "doc_id"), "n": F.coalesce("n", F.lit(1))})
-        mixed = placed.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a < b").select("band")
-        placed = stored(placed.join(mixed, "band"), "bands")
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "class_id", "doc_id"))
-        leads = placed.withColumn("rank", rank).filter(F.col("rank") <= n_leads)
-        leads = stored(leads.select("band", F.col("doc_id").alias("lead"), F.col("class_id").alias("lead_class"), F.col("signature").alias("lead_signature")), "leads")
-        if leads.isEmpty():
-            break
-        pairs = placed.join(leads, "band").filter("class_id <> lead_class").select("doc_id", "signature", "lead", "lead_signature")
-        pairs = pairs.mapInPandas(_agreeing, "doc_id bigint, lead bigint").select(F.greatest("doc_id", "lead").alias("doc_id"), F.least("doc_id", "lead").alias("lead")).distinct()
-        both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("lead_text")), "lead")
-        found = stored(both.mapInPandas(_similar, "doc_id bigint, lead bigint"), "similar")
-        if not found.isEmpty():
-            known = found if classes is None else found.union(classes.filter("class_id < doc_id").select("doc_id", "class_id"))
-            classes = linked_classes(known)
-        elif n_leads > 1:
-            break
-        members = placed.join(leads.select("band", F.col("lead").alias("doc_id")), ["band", "doc_id"], "leftanti").select("doc_id", "signature", "band")
-        n_leads *= MORE_LEADS
-    own = sketches.join(heads.select("content", "size", "head"), ["content", "size"])
-    if classes is None:
-        return own.select("doc_id", F.col("head").alias("class_id"))
-    classes = classes.select(F.col("doc_id").alias("head"), "class_id")
-    return own.join(classes, "head", "left").select("doc_id", F.coalesce("class_id", "head").alias("class_id"))
+    links = _links(members.withColumn("class_id", F.col("doc_id")), heads, texts, every=False)
+    classes = stored(components(links), "classes")
+    placed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    more = _links(placed, heads, texts, every=True)
+    if not more.isEmpty():
+        classes = components(more.union(classes.filter("class_id < doc_id")))
+    own = sketches.select("doc_id", "content", "size").join(heads.select("content", "size", "head"), ["content", "size"])
+    return own.join(classes.withColumnRenamed("doc_id", "head"), "head", "left").select("doc_id", F.coalesce("class_id", "head").alias("class_id"))
 
 
 def documents_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -97,6 +98,38 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(12), 57]
 
 
+@pytest.mark.parametrize("cell", [1000, 20])
+def test_near_copy_classes_of_a_loose_group_equal_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(near_duplicates, "CELL", cell)
+    rng, texts = random.Random(9), []
+    for seed in (40, 41):
+        base = prose(seed, 300).split()
+        for i in range(70):  # each copy has some words changed, so many pairs lie just above or below 0.8
+            changed = set(rng.sample(range(300), rng.randint(2, 11)))
+            texts.append(" ".join(f"new{seed}{i}{k}" if k in changed else w for k, w in enumerate(base)))
+    counts = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    expected = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if (counts[i] & counts[j]).total() >= 0.8 * (counts[i] | counts[j]).total():
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if c == high else c for c in expected]
+    assert 2 < len(set(expected)) < len(texts)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert found == dict(enumerate(expected))
+
+
+def test_components_reach_the_least_id(spark):
+    rng = random.Random(3)
+    links = [(5, 1), (5, 2), (9, 8), (7, 8), (7, 6)] + [(i + 1, i) for i in range(20, 60)] + [(rng.randint(100, 300), rng.randint(100, 300)) for _ in range(150)]
+    links = [(a, b) for a, b in links if a != b]
+    expected = {i: i for pair in links for i in pair}
+    for a, b in links:
+        low, high = sorted((expected[a], expected[b]))
+        expected = {i: low if c == high else c for i, c in expected.items()}
+    found = near_duplicates.components(spark.createDataFrame(links, "doc_id bigint, lead bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, c) for i, c in expected.items() if c < i)
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 2**63, 400).astype(np.uint64)
