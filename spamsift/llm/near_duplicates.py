@@ -113,32 +113,43 @@ def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _candidates(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
-    """Pairs of a cell that stand in different classes and may be similar by their binned counts.
+def _strongest(bins: np.ndarray, total: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The most similar pairs that join all members which similar pairs can join: fewer than members."""
+    best, by, left, lead = np.full(len(total), -1.0), np.zeros(len(total), np.int64), np.arange(1, len(total)), 0
+    while len(left):
+        common = np.minimum(bins[left], bins[lead]).sum(axis=1)
+        overlap = common / (total[left] + total[lead] - common)
+        closer = left[overlap > best[left]]
+        best[left], by[closer] = np.maximum(best[left], overlap), lead
+        lead = left[best[left].argmax()]
+        left = left[left != lead]
+        if best[lead] >= SIMILARITY:
+            yield np.array([lead]), by[lead]
+
+
+def _across(bins: np.ndarray, total: np.ndarray, classes: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Every similar pair of different classes; members of one of two blocks meet in that block's own cell."""
+    two = block.min() < block.max()
+    for lead in range(len(total) - 1):
+        apart = classes[lead + 1 :] != classes[lead]
+        if two:
+            apart &= block[lead + 1 :] != block[lead]
+        at = np.flatnonzero(apart) + lead + 1
+        if len(at):
+            yield at[_near(np.minimum(bins[at], bins[lead]).sum(axis=1), total[at] + total[lead])], lead
 
-    Unless ``every`` pair is asked for, classes that a pair joins count as one from then on, so a cell has
-    fewer pairs than members.
-    """
+
+def _candidates(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
+    """Pairs of each cell that may be similar by their binned counts: ``every`` one across classes, or the strongest."""
     for part in _whole_cells(batches):
         cell, ids, classes, block, total = (part[c].to_numpy() for c in ("cell", "doc_id", "class_id", "block", "total"))
-        classes = classes.copy()
         bins = np.frombuffer(b"".join(part["bins"]), np.uint8).reshape(-1, BINS) * part["unit"].to_numpy(np.uint32)[:, None]
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(part) else []
         pairs = [np.zeros((2, 0), np.int64)]
         for start, end in zip(starts, np.r_[starts[1:], len(part)]):
-            two = block[start:end].min() < block[start:end].max()
-            for lead in range(start, end - 1):
-                apart = classes[lead + 1 : end] != classes[lead]
-                if two:  # members of one block meet in that block's own cell
-                    apart &= block[lead + 1 : end] != block[lead]
-                at = np.flatnonzero(apart) + lead + 1
-                if len(at):
-                    at = at[_near(np.minimum(bins[at], bins[lead]).sum(axis=1), total[at] + total[lead])]
-                if len(at):
-                    pairs.append(np.stack([ids[at], np.full(len(at), ids[lead])]))
-                    if not every:
-                        own = classes[start:end]
-                        own[np.isin(own, own[at - start])] = classes[lead]
+            own = slice(start, end)
+            found = _across(bins[own], total[own], classes[own], block[own]) if every else _strongest(bins[own], total[own])
+            pairs += [np.stack([ids[own][at], np.full(len(at), ids[own][lead])]) for at, lead in found]
         one, other = np.concatenate(pairs, axis=1)
         yield pd.DataFrame({"doc_id": np.maximum(one, other), "lead": np.minimum(one, other)}).drop_duplicates()
 
@@ -198,8 +209,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Two texts are linked if their multisets of five lower-case words overlap by 0.8 or more, and
     classes are what links connect.  Texts of equal multisets are compared once.  Texts that share a
-    band are compared twice, by binned counts and then by text: first for links enough to join most
-    classes, then for every pair that still stands in different classes.  Null and empty texts form
+    band are compared twice, by binned counts and then by text: first for the strongest links, which join
+    most classes, then for every pair that still stands in different classes.  Null and empty texts form
     one class; null ids are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
