@@ -11,8 +11,6 @@ from spamsift.llm.quality import let
 SITES = 10
 # Sketch estimates within this share of the limit are checked by an exact count.
 DOUBT = 0.2
-# A text that would lose more than this is a copy itself and left whole for near-duplicate removal.
-MOST_CUT = 0.25
 
 
 def line_hash(line: Column) -> Column:
@@ -20,39 +18,39 @@ def line_hash(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """Hashes in ``lines(line, source)`` that at least ``sites`` different sources hold.
+    """Hashes in ``lines(doc_id, source, line)`` that at least ``sites`` different sources hold.
 
-    One HyperLogLog sketch per line; only lines near the limit are counted exactly.  A null source
-    is no site.
+    ``first_doc_id`` is the least id that has the line.  One HyperLogLog sketch per line; only lines
+    near the limit are counted exactly.  A null source is no site.
     """
-    sketched = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("spread"))
+    sketched = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("spread"), F.min("doc_id").alias("first_doc_id"))
     wide = stored(sketched.filter(F.col("spread") >= (1 - DOUBT) * sites), "wide-lines")
-    near = wide.filter(F.col("spread") <= (1 + DOUBT) * sites).select("line")
-    exact = lines.join(near, "line").groupBy("line").agg(F.countDistinct("source").alias("spread"))
-    sure = wide.filter(F.col("spread") > (1 + DOUBT) * sites).select("line")
-    return stored(sure.union(exact.filter(F.col("spread") >= sites).select("line")), "boilerplate")
+    near = wide.filter(F.col("spread") <= (1 + DOUBT) * sites).select("line", "first_doc_id")
+    exact = lines.select("line", "source").join(near, "line").groupBy("line", "first_doc_id").agg(F.countDistinct("source").alias("spread"))
+    sure = wide.filter(F.col("spread") > (1 + DOUBT) * sites).select("line", "first_doc_id")
+    return stored(sure.union(exact.filter(F.col("spread") >= sites).select("line", "first_doc_id")), "boilerplate")
 
 
 def without_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     """``docs`` with lines found on ``sites`` sources or more cut from their texts, plus ``n_cut``.
 
-    Lines are compared without the white space around them; blank lines stay.  Every row stays: a
-    text that would lose over a quarter of its characters is a copy of another page and is left
-    whole, as are null and empty texts and rows with a null ``doc_id``.  A column ``n_chars`` is
-    brought up to date; columns named ``_wide``, ``_cut`` or ``n_cut`` are not carried over.
+    The least ``doc_id`` that has such a line keeps it, so that of a page copied to many sites one
+    full text is left.  Lines are compared without the white space around them; blank lines stay.
+    Every row stays, also one that loses its whole text; rows with a null ``doc_id`` are left as they
+    are.  A column ``n_chars`` is brought up to date; columns named ``_wide``, ``_cut`` or ``n_cut``
+    are not carried over.
     """
     split = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     hashes = F.array_distinct(F.transform(split, line_hash))
     lines = docs.select("doc_id", "source", F.explode(hashes).alias("line"))
-    wide = widespread_lines(lines.select("line", "source"), sites)
-    holders = lines.filter("doc_id is not null").join(wide, "line").groupBy("doc_id").agg(F.collect_set("line").alias("_wide"))
+    wide = widespread_lines(lines, sites)
+    holders = lines.join(wide, "line").filter("doc_id > first_doc_id").groupBy("doc_id").agg(F.collect_set("line").alias("_wide"))
     kept = lambda: F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_wide", line_hash(line)))
     cut = let(
         F.when(F.col("_wide").isNotNull(), kept()),
         lambda rest: F.struct(F.array_join(rest, "\n").alias("text"), (F.size(F.split("text", "\n")) - F.size(rest)).cast("long").alias("n")),
     )
-    small = F.length("_cut.text") >= (1 - MOST_CUT) * F.length("text")
-    changed = {"text": F.when(small, F.col("_cut.text")).otherwise(F.col("text")), "n_cut": F.when(small, F.col("_cut.n")).otherwise(0).cast("long")}
+    changed = {"text": F.coalesce("_cut.text", "text"), "n_cut": F.coalesce("_cut.n", F.lit(0)).cast("long")}
     out = docs.drop("_wide", "_cut").join(holders, "doc_id", "left").withColumn("_cut", cut).withColumns(changed)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -60,6 +58,6 @@ def without_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
 
 
 def boilerplate_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without lines that stand on ten sources or more."""
+    """Every document's text without lines that stand on ten sources or more and in an earlier document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return without_boilerplate(docs).select("doc_id", "n_cut", "text")

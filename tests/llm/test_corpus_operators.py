@@ -237,12 +237,20 @@ def test_lines_of_many_sites_are_cut(spark):
     notice = "Subscribe to our letter."
     texts = [f"{prose(i, 60)}\n {notice}\n{prose(i + 50, 60)}" for i in range(12)] + [prose(99, 80)] * 12 + [None, notice]
     cut = {r.doc_id: r for r in lines.without_boilerplate(table(spark, texts, [f"s{i % 12}" for i in range(26)])).collect()}
-    assert all(notice not in cut[i].text and cut[i].n_cut == 1 and cut[i].n_chars == len(cut[i].text) for i in range(12))
-    assert all(cut[i].text == texts[i] for i in range(12, 26))
+    assert all(notice not in cut[i].text and cut[i].n_cut == 1 and cut[i].n_chars == len(cut[i].text) for i in range(1, 12))
+    assert all(cut[i].text == texts[i] and cut[i].n_cut == 0 for i in (0, 12, 24))
+    assert all((cut[i].text, cut[i].n_cut, cut[i].n_chars) == ("", 1, 0) for i in (*range(13, 24), 25))
     few = {r.text for r in lines.without_boilerplate(table(spark, texts[:12], [f"s{i % 9}" for i in range(12)])).collect()}
     assert few == set(texts[:12])
 
 
+def test_short_pages_lose_long_notices(spark):
+    notice = prose(98, 40)
+    texts = [f"{prose(i, 5)}\n{notice}" for i in range(12)]
+    cut = {r.doc_id: r.text for r in lines.without_boilerplate(table(spark, texts, [f"s{i}" for i in range(12)])).collect()}
+    assert cut == {0: texts[0]} | {i: prose(i, 5) for i in range(1, 12)}
+
+
 def test_personal_data_equals_brute_force_and_terms_are_added(spark):
     # Made-up addresses, numbers and names.
     texts = ["Mail a.b@c.example.com, a@b c@d.e%f@g.h", "1.2.3.4.5.6.7.8 and 300.1.1.1, 0255.1.1.1", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 010-9999 x +12 34", "é🎉 z@y.xx " + "9" * 40_000]
