@@ -80,13 +80,15 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every stretch of 50 words or more that another document holds too.
-
-    One row per longest stretch: ``doc_id, start, end, first_doc_id``, in code points, end exclusive;
-    ``first_doc_id`` is the least id among the documents that share a window of it, so a row with
-    ``doc_id = first_doc_id`` is the copy to keep.  Words stand between ASCII white space and must be
-    equal.  Documents without such a stretch, short, empty or null texts and null ids have no row;
-    repeated rows of one id count as one document.
+    """Every stretch of shared 50-word windows, cut where the document that keeps them changes.
+
+    One row per part: ``doc_id, start, end, first_doc_id``, in code points, end exclusive.
+    ``first_doc_id`` is the least id among the documents that hold the part's windows, so a part with
+    ``doc_id = first_doc_id`` is the copy to keep.  Other parts of a document end where such a copy
+    begins and may be shorter than 50 words: with all of them cut, every shared window still stands
+    whole in its first document.  Words stand between ASCII white space and must be equal.  Documents
+    without a shared window, short, empty or null texts and null ids have no row; repeated rows of one
+    id count as one document.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     suffixes = stored(text_bytes(docs, "doc_id").mapInPandas(_suffixes, "block bigint, next_block bigint, doc_id bigint, place bigint"), "suffixes")
@@ -97,9 +99,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last").drop("last")
     found = windows.join(shared, "window").groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
-    apart = F.coalesce(F.col("start") > F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    stretch = found.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(by_place))
-    return stretch.groupBy("doc_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).drop("stretch")
+    before, after = by_place.rowsBetween(Window.unboundedPreceding, -1), by_place.rowsBetween(1, Window.unboundedFollowing)
+    apart = (F.col("start") > F.max("end").over(before)) | (F.col("first_doc_id") != F.lag("first_doc_id").over(by_place))
+    stretch = found.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("stretch", F.sum("apart").over(by_place))
+    parts = stretch.groupBy("doc_id", "stretch", "first_doc_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    keeps = F.col("doc_id") == F.col("first_doc_id")
+    start = F.when(keeps, F.col("start")).otherwise(F.greatest("start", F.max(F.when(keeps, F.col("end"))).over(before)))
+    end = F.when(keeps, F.col("end")).otherwise(F.least("end", F.min(F.when(keeps, F.col("start"))).over(after)))
+    return parts.select("doc_id", start.alias("start"), end.alias("end"), "first_doc_id").filter("start < end")
 
 
 def passages_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

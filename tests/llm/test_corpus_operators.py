@@ -83,6 +83,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert found == expected and expected[0] and not expected[2] and not expected[7]
 
 
+def test_every_repeated_window_stays_in_its_first_document(spark):
+    old, new, more = prose(18, 130), prose(19, 70), prose(20, 60)
+    texts = [old, f"{new} {old} {more}", f"{new} {old} {more}", f"{old} {more}"]
+    left = list(texts)
+    for r in sorted(repeats.repeated_passages(table(spark, texts)).collect(), key=lambda r: -r.start):
+        if r.doc_id != r.first_doc_id:
+            left[r.doc_id] = left[r.doc_id][: r.start] + "\0" * (r.end - r.start) + left[r.doc_id][r.end :]
+    windows = lambda text: {" ".join(text.split()[i : i + 50]) for i in range(len(text.split()) - 49)}
+    assert all(any(window in text for text in left) for text in texts for window in windows(text))
+    assert left[0] == old and "\0" in left[1] and not left[2].strip("\0") and not left[3].strip("\0")
+
+
 def changed(text, seed, share):
     rng = random.Random(seed)
     return " ".join(f"new{rng.random()}" if rng.random() < share else w for w in text.split())
