@@ -24,10 +24,12 @@ NEEDS = {"email": "@", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 # Characters on either side of an entity in which terms are linked to it.
 NEAR = 60
-TERM = r"[^\W\d_]{4,}"
+TERM = r"[^\W\d_]+"
 MOST_DOUBT_BITS = 1.0
-# Different surroundings in which a term must meet an entity; copies of a text count once.
-LEAST_SURROUNDINGS = 3
+# A term that meets an entity in fewer different surroundings is rare and may stand there by chance.
+# It is judged as if up to so many more documents held it without the entity.
+RARE_SURROUNDINGS = 3
+UNSEEN = 2.0
 
 
 def digits(match: Column) -> Column:
@@ -84,20 +86,31 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms that give away an entity found next to them, by counts over all documents.
 
     ``P(entity | term)`` is the share of the documents with the term that hold it near the entity.
+    For rare terms it is smoothed: the more of the entity's surroundings lack the term, the more
+    documents without the entity are added.  Copies of a surrounding count once.
     """
+    start, end = F.col("entity.start"), F.col("entity.end")
+    before = F.substring("text", F.greatest(start - NEAR, F.lit(1)), F.least(start, F.lit(NEAR + 1)))
+    after = F.substring("text", end + 1, F.lit(NEAR + 1))
+    # One more character on each side tells whether the outermost word is whole.
+    before = F.when(start > NEAR, F.regexp_replace(before, r"(?U)^\w+", "")).otherwise(before)
+    after = F.when(F.length(after) > NEAR, F.regexp_replace(after, r"(?U)\w+\z", "")).otherwise(after)
     around = found.select("doc_id", "text", F.explode("base").alias("entity")).select(
-        "doc_id",
-        F.xxhash64("entity.kind_no", F.lower("entity.value")).alias("entity"),
-        F.lower(F.concat(F.substring("text", F.greatest(F.col("entity.start") - NEAR + 1, F.lit(1)), F.least(F.col("entity.start"), F.lit(NEAR))), F.lit(" | "), F.substring("text", F.col("entity.end") + 1, F.lit(NEAR)))).alias("near"),
+        "doc_id", F.xxhash64("entity.kind_no", F.lower("entity.value")).alias("entity"), F.lower(F.concat(before, F.lit(" | "), after)).alias("near")
     )
     terms = F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(rf"(?U)\b{TERM}\b"), F.lit(0))))
+    places = [F.count_distinct("near"), F.count_distinct("doc_id")]
     met = around.select("doc_id", "entity", F.xxhash64("near").alias("near"), terms.alias("term")).groupBy("entity", "term")
-    met = met.agg(F.count_distinct("near").alias("surroundings"), F.count_distinct("doc_id").alias("together"))
-    met = stored(met.filter(F.col("surroundings") >= LEAST_SURROUNDINGS), "entity-terms")
+    met = stored(met.agg(places[0].alias("surroundings"), places[1].alias("together")), "entity-terms")
+    entities = around.groupBy("entity").agg(places[0].alias("all_surroundings"), places[1].alias("all_together"))
     held = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)[\W\d_]+"))).alias("term"))
-    total = held.join(met.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("total"))
-    doubt = -F.log2(F.col("together") / F.col("total"))
-    return stored(met.join(total, "term").filter(doubt <= MOST_DOUBT_BITS).select("term").distinct(), "disclosing")
+    total = held.groupBy("term").agg(F.count("*").alias("total"))
+    shared = F.greatest(F.col("surroundings") / F.col("all_surroundings"), F.col("together") / F.col("all_together"))
+    unseen = F.when(F.col("surroundings") < RARE_SURROUNDINGS, UNSEEN * (1 - shared)).otherwise(0.0)
+    doubt = -F.log2(F.col("together") / (F.col("total") + unseen))
+    # Terms too common for any smoothing to matter go before the entities are joined.
+    likely = met.join(total, "term").filter(-F.log2(F.col("together") / F.col("total")) <= MOST_DOUBT_BITS)
+    return stored(likely.join(entities, "entity").filter(doubt <= MOST_DOUBT_BITS).select("term").distinct(), "disclosing")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

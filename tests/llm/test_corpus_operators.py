@@ -267,6 +267,7 @@ def test_personal_data_equals_brute_force_and_terms_are_added(spark):
     # Made-up addresses, numbers and names.
     texts = ["Mail a.b@c.example.com, a@b c@d.e%f@g.h", "1.2.3.4.5.6.7.8 and 300.1.1.1, 0255.1.1.1", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 010-9999 x +12 34", "é🎉 z@y.xx " + "9" * 40_000]
     texts += [f"{prose(i, 30)} ask Quillon at q.person@mail.example.com {prose(i + 9, 30)}" for i in range(60, 65)] + [f"{prose(70, 30)} then Quillon said no"]
+    texts += [f"{prose(i, 400)} ask them at noon" for i in range(71, 83)]
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
     def valid(kind, match):
@@ -278,10 +279,18 @@ def test_personal_data_equals_brute_force_and_terms_are_added(spark):
         text = texts[r.doc_id]
         expected = {(m.start(), m.end(), n) for n, (kind, pattern) in enumerate(kinds.items()) for m in (re.finditer(pattern, text) if r.doc_id != 4 or kind == "email" else []) if valid(kind, m[0])}
         assert {(s.start, s.end, s.kind_no) for s in r.base} == expected
-        if r.doc_id >= 5:
+        if 5 <= r.doc_id <= 10:
             assert [text[s.start : s.end] for s in r.terms] == ["Quillon"] and "Quillon" not in r.safe_text and "@" not in r.safe_text
 
 
+def test_a_name_beside_an_address_on_one_page_is_found(spark):
+    # Made-up names and addresses.
+    texts = [f"please write to Kim at k.{i}@mail.example.com today" if i == 0 else f"please write to us at noon today, said number {i}" for i in range(9)]
+    texts += ["a page about Ana and the sea", "please write to Ana at a.b@mail.example.com today", *["the sea, said Lee"] * 3, "please write to Lee at l.e@mail.example.com today"]
+    found = {r.doc_id: [s.value for s in r.terms] for r in privacy.personal_data(table(spark, texts)).collect()}
+    assert {i: terms for i, terms in found.items() if terms} == {0: ["Kim"], 9: ["Ana"], 10: ["Ana"]}
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     import corpus_pipeline
 
