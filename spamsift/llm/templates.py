@@ -58,6 +58,34 @@ def consistent(question: list[bytes], words: list[bytes], slots: np.ndarray, pla
     return sum(left[a] == right[b] == 1 for a, b in pairs) / len(pairs), any(a != b for a, b in pairs)
 
 
+def alignments(hits: list[tuple[int, int]], asked: int, reach: int) -> Iterator[list[tuple[int, int]]]:
+    """Ways to lay a question of ``asked`` windows over a text, one for each word where it may start.
+
+    ``hits`` are the places of equal windows in question and text.  Each window is used once: first
+    where the question runs on unbroken from its start, then up to ``reach`` words later.
+    """
+    ordered = sorted((j - i, i, j) for i, j in hits)
+    near, end = Counter(), 0
+    for first, (start, i, _) in enumerate(ordered):
+        while end < len(ordered) and ordered[end][0] < start + reach:
+            near[ordered[end][1]] += 1
+            end += 1
+        if (first == 0 or ordered[first - 1][0] < start) and len(near) >= SHARE * asked:
+            pairs, used = {}, set()
+            for at in range(first, end):
+                _, own, other = ordered[at]
+                if own not in pairs and other not in used:
+                    pairs[own] = other
+                    used.add(other)
+                    if len(pairs) == asked:
+                        break
+            if len(pairs) / asked >= SHARE:
+                yield list(pairs.items())
+        near[i] -= 1
+        if not near[i]:
+            del near[i]
+
+
 def _matches(questions: list[tuple[int, bytes]], docs: DataFrame) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(questions)
 
@@ -89,15 +117,15 @@ def _matches(questions: list[tuple[int, bytes]], docs: DataFrame) -> DataFrame:
                         hits[number].append((i, place))
                 for number, places in hits.items():
                     item_id, question, slots, own, _ = asked[number]
-                    # Windows count where the question would start at about the same word.
-                    start = Counter((j - i) // len(question) for i, j in places)
-                    best = max(start, key=lambda s: start[s] + start[s + 1])
-                    places = [(i, j) for i, j in places if (j - i) // len(question) in (best, best + 1)]
-                    share = len({i for i, _ in places}) / len(own)
-                    if share >= SHARE:
-                        fit, changed = consistent(question, words, slots, places)
+                    best = None
+                    for pairs in alignments(places, len(own), 2 * len(question)):
+                        fit, changed = consistent(question, words, slots, pairs)
                         if fit >= SHARE:
-                            rows.append((doc_id, item_id, share, changed))
+                            best = max(best or (False, 0.0), (not changed, len(pairs) / len(own)))
+                            if best == (True, 1.0):
+                                break
+                    if best:
+                        rows.append((doc_id, item_id, best[1], not best[0]))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "share", "changed"])
 
     return text_bytes(docs, "doc_id").mapInPandas(run, "doc_id bigint, item_id bigint, share double, changed boolean")
@@ -108,7 +136,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part (0.8 or more) of the question's five-word template windows found
     together in the text; ``changed`` says that some number, name or unit differs.  At least 0.8
-    of the placeholder values must match one to one.  Null texts and questions count as empty;
+    of the placeholder values must match one to one.  Of several copies in a text the truest counts.  Null texts and questions count as empty;
     questions of under five words are too common to trace and match nothing.  Each repeated
     document row is reported; repeated question rows count once.
     """

@@ -173,6 +173,16 @@ def test_questions_with_other_numbers_and_names_are_found(spark):
     assert found == {(0, 1, False), (1, 1, True), (4, 2, False)}
 
 
+def test_questions_that_repeat_a_sentence_are_found(spark):
+    # Made-up benchmark question.
+    question = "Ann has 3 red apples today. Ben has 5 red apples today."
+    variant = question.replace("3", "8").replace("5", "9")
+    texts = [question, f"{question} {variant}", f"{variant} {question}", variant, question.replace("5", "3"), f"{prose(1, 30)}. Ann has 3 red apples today. {prose(2, 30)}"]
+    benchmark = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    found = {(r.doc_id, r.share, r.changed) for r in templates.leaked_questions(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 1.0, False), (1, 1.0, False), (2, 1.0, False), (3, 1.0, True)}
+
+
 def test_pairs_of_terms_can_be_toxic_where_single_terms_are_not():
     rng = np.random.default_rng(3)
     one, other = rng.integers(0, 2, (2, 4000)).astype(bool)
