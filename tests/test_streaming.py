@@ -7,9 +7,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spamsift.operators import ingest
-from spamsift.sources.tables import read_feed_lines
+from spamsift.plans import incremental
+from spamsift.sources.tables import read_feed_lines, read_mail_corpus
 from spamsift.streaming import jobs
 from spamsift.streaming.landing import Tables, land_lines, read_feed_stream, run
 from tests.helpers import spark_rows
@@ -70,3 +72,23 @@ def test_replayed_epoch_changes_nothing(spark, sf001, scratch):
     status = jobs.read_totals(spark, tables, "status")
     expected = ingest.batch_status(lines)
     assert spark_rows(status.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_a_late_batch_leaves_the_same_carried_model(spark, sf0001, scratch):
+    space = incremental.frozen_space(read_mail_corpus(spark, sf0001))
+    lines = read_feed_lines(spark, sf0001)
+    times = [r.batch_time for r in ingest.batch_status(lines).where("status = 'ok'").orderBy("batch_time").limit(3).collect()]
+    lines = lines.where(F.col("batch_time").isin(times)).cache()
+    early = F.col("batch_time") == times[1]
+    handle = incremental.incremental_svm_handler(space)
+    found = []
+    for name, epochs in (("whole", [lines]), ("late", [lines.where(early), lines.where(~early), lines.limit(0)])):
+        tables = Tables(os.path.join(scratch, name))
+        for epoch, part in enumerate(epochs):
+            handle(spark, part, epoch, tables)
+        state = incremental.latest_state(spark, tables.path("state"), 2**62, space.vocab_size + 1)
+        found.append((state, spark_rows(spark.read.parquet(tables.path("scores")).drop("epoch"))))
+    (whole, scores), (after_late, late_scores) = found
+    assert whole.steps == after_late.steps >= 3
+    assert after_late.weights == pytest.approx(whole.weights) and after_late.bias == pytest.approx(whole.bias)
+    assert late_scores == scores
