@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.session import scratch_path
@@ -63,3 +63,9 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = out * MIX[1] + hashes[i : i + n]
     return mix(out)
+
+
+def usable_vector(name: str, size: int) -> Column:
+    """Whether column ``name`` is an array of exactly ``size`` numbers, none null, infinite or not a number."""
+    finite = F.forall(name, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return F.coalesce((F.size(name) == size) & finite, F.lit(False))
