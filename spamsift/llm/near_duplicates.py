@@ -8,7 +8,8 @@ texts agree in a place with a chance equal to their weighted Jaccard similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,13 @@ def _near(common: np.ndarray, total: np.ndarray) -> np.ndarray:
     return common >= SIMILARITY * (total - common)
 
 
+def _overlap(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two multisets of shingles overlap by ``SIMILARITY`` or more."""
+    (a, m), (b, n) = one, other
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return bool(_near(np.minimum(m[i], n[j]).sum(), m.sum() + n.sum()))
+
+
 def _binned(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, int]:
     """Shingle counts by bin, a byte each, in a unit that lets the largest fit; rounded up."""
     bins = np.bincount((keys % np.uint64(BINS)).astype(np.int64), counts, BINS).astype(np.int64)
@@ -113,6 +121,16 @@ def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
+def _cells(part: pd.DataFrame) -> list[slice]:
+    cell = part["cell"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(part) else []
+    return [slice(start, end) for start, end in zip(starts, np.r_[starts[1:], len(part)].astype(int))]
+
+
+def _unpacked(part: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(part["bins"]), np.uint8).reshape(-1, BINS) * part["unit"].to_numpy(np.uint32)[:, None]
+
+
 def _strongest(bins: np.ndarray, total: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """The most similar pairs that join all members which similar pairs can join: fewer than members."""
     best, by, left, lead = np.full(len(total), -1.0), np.zeros(len(total), np.int64), np.arange(1, len(total)), 0
@@ -127,42 +145,54 @@ def _strongest(bins: np.ndarray, total: np.ndarray) -> Iterator[tuple[np.ndarray
             yield np.array([lead]), by[lead]
 
 
-def _across(bins: np.ndarray, total: np.ndarray, classes: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Every similar pair of different classes; members of one of two blocks meet in that block's own cell."""
-    two = block.min() < block.max()
+def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strongest pairs of each cell by their binned counts."""
+    for part in _whole_cells(batches):
+        ids, total, bins = part["doc_id"].to_numpy(), part["total"].to_numpy(), _unpacked(part)
+        pairs = [np.zeros((2, 0), np.int64)]
+        for own in _cells(part):
+            pairs += [np.stack([ids[own][at], np.full(len(at), ids[own][lead])]) for at, lead in _strongest(bins[own], total[own])]
+        one, other = np.concatenate(pairs, axis=1)
+        yield pd.DataFrame({"doc_id": np.maximum(one, other), "lead": np.minimum(one, other)}).drop_duplicates()
+
+
+def _across(bins: np.ndarray, total: np.ndarray, classes: np.ndarray, block: np.ndarray, held: Callable) -> Iterator[tuple[int, int]]:
+    """Links that join all classes which similar pairs can join: fewer than classes.
+
+    ``held`` gives a member's shingles and counts.  Members of one of two blocks meet in that block's own cell.
+    """
+    two, classes = block.min() < block.max(), classes.copy()
     for lead in range(len(total) - 1):
         apart = classes[lead + 1 :] != classes[lead]
         if two:
             apart &= block[lead + 1 :] != block[lead]
         at = np.flatnonzero(apart) + lead + 1
         if len(at):
-            yield at[_near(np.minimum(bins[at], bins[lead]).sum(axis=1), total[at] + total[lead])], lead
+            common = np.minimum(bins[at], bins[lead]).sum(axis=1)
+            close = np.flatnonzero(_near(common, total[at] + total[lead]))
+            for i in at[close[np.argsort(-common[close] / (total[at[close]] + total[lead]))]]:
+                if classes[i] != classes[lead] and _overlap(held(i), held(lead)):
+                    classes[classes == classes[i]] = classes[lead]
+                    yield i, lead
 
 
-def _candidates(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
-    """Pairs of each cell that may be similar by their binned counts: ``every`` one across classes, or the strongest."""
+def _joining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Similar pairs that join the classes of each cell."""
+    memo = WordHashes()
     for part in _whole_cells(batches):
-        cell, ids, classes, block, total = (part[c].to_numpy() for c in ("cell", "doc_id", "class_id", "block", "total"))
-        bins = np.frombuffer(b"".join(part["bins"]), np.uint8).reshape(-1, BINS) * part["unit"].to_numpy(np.uint32)[:, None]
-        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(part) else []
-        pairs = [np.zeros((2, 0), np.int64)]
-        for start, end in zip(starts, np.r_[starts[1:], len(part)]):
-            own = slice(start, end)
-            found = _across(bins[own], total[own], classes[own], block[own]) if every else _strongest(bins[own], total[own])
-            pairs += [np.stack([ids[own][at], np.full(len(at), ids[own][lead])]) for at, lead in found]
-        one, other = np.concatenate(pairs, axis=1)
-        yield pd.DataFrame({"doc_id": np.maximum(one, other), "lead": np.minimum(one, other)}).drop_duplicates()
+        ids, classes, block, total, text = (part[c].to_numpy() for c in ("doc_id", "class_id", "block", "total", "text"))
+        bins, pairs = _unpacked(part), []
+        for own in _cells(part):
+            held = functools.cache(lambda i, texts=text[own]: shingles(memo.of(texts[i].lower().split())))
+            pairs += [(ids[own][i], ids[own][lead]) for i, lead in _across(bins[own], total[own], classes[own], block[own], held)]
+        yield pd.DataFrame(pairs, columns=["doc_id", "lead"])
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs whose shingle multisets overlap by ``SIMILARITY`` or more."""
     memo = WordHashes()
     for batch in batches:
-        keep = []
-        for one, other in zip(batch["text"], batch["lead_text"]):
-            (a, m), (b, n) = shingles(memo.of(one.lower().split())), shingles(memo.of(other.lower().split()))
-            _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            keep.append(_near(np.minimum(m[i], n[j]).sum(), m.sum() + n.sum()))
+        keep = [_overlap(*(shingles(memo.of(text.lower().split())) for text in pair)) for pair in zip(batch["text"], batch["lead_text"])]
         yield batch.loc[keep, ["doc_id", "lead"]]
 
 
@@ -187,10 +217,10 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, heads: DataFrame, texts: DataFrame, every: bool) -> DataFrame:
-    """Similar pairs ``doc_id, lead`` among ``members`` (``band, doc_id, class_id``) of different classes.
+    """Similar pairs ``doc_id, lead`` among ``members`` (``band, doc_id, class_id``) that join their classes.
 
-    A band's members are dealt into blocks.  Each block is compared in itself, and with all others if ``every``
-    pair is asked for.
+    A band's members are dealt into blocks.  Each block is compared in itself, only for its strongest pairs, or
+    with all others and until no similar pair stands in two classes if ``every`` class is to be joined.
     """
     bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
     bands = bands.filter("a < b").select("band", F.ceil(F.col("n") / CELL).alias("blocks"))
@@ -198,8 +228,11 @@ def _links(members: DataFrame, heads: DataFrame, texts: DataFrame, every: bool)
     met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)) if every else F.col("block")
     dealt = dealt.withColumn("met", met).withColumn("cell", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")))
     cells = dealt.select("cell", "doc_id", "class_id", "block").join(heads.select(F.col("head").alias("doc_id"), "total", "bins", "unit"), "doc_id")
+    if every:
+        cells = cells.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
+        return stored(cells.mapInPandas(_joining, "doc_id bigint, lead bigint").distinct(), "joining")
     cells = cells.repartition("cell").sortWithinPartitions("cell", "doc_id")
-    pairs = stored(cells.mapInPandas(lambda b: _candidates(b, every), "doc_id bigint, lead bigint").distinct(), "pairs")
+    pairs = stored(cells.mapInPandas(_candidates, "doc_id bigint, lead bigint").distinct(), "pairs")
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("lead_text")), "lead")
     return stored(both.mapInPandas(_similar, "doc_id bigint, lead bigint"), "similar")
 

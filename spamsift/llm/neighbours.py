@@ -22,7 +22,7 @@ from spamsift.llm.common import stored, usable_vector
 TREES, DEPTH = 4, 6
 # Of 4 x 64 leaves a query looks into 72: recall is 0.96 even on vectors without any structure.
 LEAVES = 72
-# The trees are fitted to so many vectors at most; a leaf holds 8 of them or more.
+# The trees are fitted to about so many vectors, drawn by hash; a leaf holds 8 of them or more.
 SAMPLE, LEAF = 16_384, 8
 # Most vectors of an average leaf, and queries, that are compared in one group.
 BLOCK = 20_000
@@ -111,20 +111,22 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 5, size: i
     a result, the lowest, are compared.
     """
     usable = usable_vector("embedding", size) & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), queries.alias("asked")).filter(usable)
+    usable_rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), queries.alias("asked")).filter(usable)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": [v.tobytes() for v in batch["embedding"]], "asked": batch["asked"]})
 
-    packed = rows.mapInPandas(pack, "vec_id bigint, vector binary, asked boolean")
+    packed = usable_rows.mapInPandas(pack, "vec_id bigint, vector binary, asked boolean")
     copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     candidates = stored(packed.select("vec_id", "vector").withColumn("copy", copy).filter(F.col("copy") <= count + 1).drop("copy"), "candidates")
     asked = stored(packed.filter("asked").select("vec_id", F.md5("vector").alias("query"), "vector"), "asked")
     distinct = asked.groupBy("query").agg(F.first("vector").alias("vector"))
-    sample = candidates.orderBy(F.xxhash64("vector"), "vec_id").limit(SAMPLE).select("vector").toPandas()
+    rows = candidates.count()
+    drawn = F.pmod(F.xxhash64("vector", "vec_id"), F.lit(2**30)) < 2**30 * SAMPLE // max(rows, SAMPLE)
+    sample = candidates.filter(drawn).select("vector").toPandas()
     forest = Forest(_units(_matrix(sample["vector"])) if len(sample) else np.zeros((0, size)))
-    row_blocks = math.ceil(candidates.count() / 2**forest.depth / BLOCK) or 1
+    row_blocks = math.ceil(rows / 2**forest.depth / BLOCK) or 1
     query_blocks = math.ceil(distinct.count() / BLOCK) or 1
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
