@@ -63,20 +63,25 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All windows of 50 words that reach over a matched suffix's first block, with their character spans."""
+    """Windows of 50 words with their character spans: all of a copied text, else those over a matched suffix's first block."""
     memo = WordHashes()
     for batch in batches:
         for start in range(0, len(batch), 200):
             frames = []
-            for doc_id, text, places in batch.iloc[start : start + 200][["doc_id", "text", "places"]].itertuples(index=False):
-                spans = np.array([m.span() for m in WORD.finditer(text)])
+            for doc_id, text, copied, places in batch.iloc[start : start + 200][["doc_id", "text", "copied", "places"]].itertuples(index=False):
                 hashes = window_hashes(memo.of(text.encode().split()), PASSAGE)
-                near = np.zeros(len(hashes) + 1, np.int64)
-                np.add.at(near, np.clip(np.array(places) - REACH + 1, 0, len(hashes)), 1)
-                np.add.at(near, np.clip(np.array(places) + 1, 0, len(hashes)), -1)
-                at = np.flatnonzero(np.cumsum(near)[:-1] > 0)
-                frames.append(pd.DataFrame({"window": hashes[at].view(np.int64), "doc_id": doc_id, "start": spans[at, 0], "end": spans[at + PASSAGE - 1, 1]}))
-            yield pd.concat(frames)
+                if not len(hashes):
+                    continue
+                spans = np.array([m.span() for m in WORD.finditer(text)])
+                near = np.full(len(hashes) + 1, int(copied))
+                if not copied:
+                    np.add.at(near, np.clip(np.array(places) - REACH + 1, 0, len(hashes)), 1)
+                    np.add.at(near, np.clip(np.array(places) + 1, 0, len(hashes)), -1)
+                    near = np.cumsum(near)
+                at = np.flatnonzero(near[:-1] > 0)
+                frames.append(pd.DataFrame({"window": hashes[at].view(np.int64), "doc_id": doc_id, "copied": copied, "start": spans[at, 0], "end": spans[at + PASSAGE - 1, 1]}))
+            if frames:
+                yield pd.concat(frames)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -86,23 +91,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``first_doc_id`` is the least id among the documents that hold the part's windows, so a part with
     ``doc_id = first_doc_id`` is the copy to keep.  Other parts of a document end where such a copy
     begins and may be shorter than 50 words: with all of them cut, every shared window still stands
-    whole in its first document.  Words stand between ASCII white space and must be equal.  Documents
+    whole in its first document.  Texts equal in every character are compared once.  Words stand between ASCII white space and must be equal.  Documents
     without a shared window, short, empty or null texts and null ids have no row; repeated rows of one
     id count as one document.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    suffixes = stored(text_bytes(docs, "doc_id").mapInPandas(_suffixes, "block bigint, next_block bigint, doc_id bigint, place bigint"), "suffixes")
+    docs = docs.select("doc_id", "text", F.sha2("text", 256).alias("digest")).filter("doc_id is not null and text is not null")
+    own = docs.select("doc_id", "digest")
+    alike = own.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), (F.min("doc_id") < F.max("doc_id")).alias("copied"))
+    heads = docs.join(alike, ["digest", "doc_id"])
+    suffixes = stored(text_bytes(heads, "doc_id").mapInPandas(_suffixes, "block bigint, next_block bigint, doc_id bigint, place bigint"), "suffixes")
     order = ["block", "next_block", "doc_id", "place"]
     matched = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "doc_id bigint, place bigint")
     places = matched.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    windows = stored(docs.join(places, "doc_id").mapInPandas(_windows, "window bigint, doc_id bigint, start bigint, end bigint"), "windows")
-    shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last").drop("last")
+    near = heads.join(places, "doc_id", "left").filter("copied or places is not null")
+    windows = stored(near.mapInPandas(_windows, "window bigint, doc_id bigint, copied boolean, start int, end int"), "windows")
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("copied").alias("copied"))
+    shared = shared.filter("copied or first_doc_id < last").select("window", "first_doc_id")
     found = windows.join(shared, "window").groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
     before, after = by_place.rowsBetween(Window.unboundedPreceding, -1), by_place.rowsBetween(1, Window.unboundedFollowing)
     apart = (F.col("start") > F.max("end").over(before)) | (F.col("first_doc_id") != F.lag("first_doc_id").over(by_place))
     stretch = found.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("stretch", F.sum("apart").over(by_place))
-    parts = stretch.groupBy("doc_id", "stretch", "first_doc_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    parts = stretch.groupBy("doc_id", "stretch", "first_doc_id").agg(F.min("start").cast("bigint").alias("start"), F.max("end").cast("bigint").alias("end"))
+    copies = own.join(alike.select("digest", F.col("doc_id").alias("head")), "digest").select("doc_id", "head").distinct()
+    parts = parts.withColumnRenamed("doc_id", "head").join(copies, "head")
     keeps = F.col("doc_id") == F.col("first_doc_id")
     start = F.when(keeps, F.col("start")).otherwise(F.greatest("start", F.max(F.when(keeps, F.col("end"))).over(before)))
     end = F.when(keeps, F.col("end")).otherwise(F.least("end", F.min(F.when(keeps, F.col("start"))).over(after)))
