@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spamsift.session import checkpointed
+
 
 def top_k(
     df: DataFrame,
@@ -36,3 +38,21 @@ def top_k(
         )
     window = Window.partitionBy(*group_cols).orderBy(*order_cols) if group_cols else Window.orderBy(*order_cols)
     return df.withColumn(rank_name, F.row_number().over(window)).where(F.col(rank_name) <= k)
+
+
+def with_sums_before(df: DataFrame, order: list[str], columns: dict[str, str], groups: list[str] = ()) -> DataFrame:
+    """Add to each row the sums of ``columns`` over the rows before it in its group, named by their values.
+
+    ``order`` must be unique within a group.  Rows are dealt to ranges of the order, so only a range is
+    sorted at once; one sum per group and range carries over.  The ranges are checkpointed, since dealing
+    them anew may cut them elsewhere.
+    """
+    groups = list(groups)
+    dealt = checkpointed(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    per_range = dealt.groupBy(*groups, "_range").agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(*groups, "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_offset") for c in columns])
+    within = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = dealt.join(offsets, [*groups, "_range"])
+    sums = [(F.col(f"_{c}_offset") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(name) for c, name in columns.items()]
+    return joined.select(*df.columns, *sums)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spamsift.operators import models, refit
-from spamsift.streaming import jobs
+from spamsift.streaming import carried, jobs
 
 FEED_FILE = "feed_lines.parquet"
 
@@ -59,24 +59,53 @@ def stream_saved_model_scores(spark: SparkSession, data_dir: str, model_id: int
     return jobs.saved_model_batch_scores(spark, tables)
 
 
-def _refit_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    status, results = jobs.refit_query(spark, data_dir, [model], models.TEST_SHARE[model], FEED_FILE)
+def stream_refit_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "logreg",
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Per micro-batch, ``model`` ('logreg', 'sgd' or 'forest') refitted on part of the batch and scored on the rest.
+
+    Tables go to ``output`` and progress to ``checkpoint``, from which a later run goes on.
+    """
+    share = models.TEST_SHARE[model]
+    status, results = jobs.refit_query(spark, data_dir, [model], share, FEED_FILE, output, checkpoint, max_files)
     return refit.batch_score_table(status, results, model)
 
 
-def stream_refit_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_logistic_scores(spark: SparkSession, data_dir: str, **where) -> DataFrame:
     """Per micro-batch, L2 logistic regression refitted on 60% of the batch, scored on 40%."""
-    return _refit_scores(spark, data_dir, "logreg")
+    return stream_refit_scores(spark, data_dir, "logreg", **where)
 
 
-def stream_refit_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_svm_scores(spark: SparkSession, data_dir: str, **where) -> DataFrame:
     """Per micro-batch, a standardised linear SVM refitted on 60% of the batch, scored on 40%."""
-    return _refit_scores(spark, data_dir, "sgd")
+    return stream_refit_scores(spark, data_dir, "sgd", **where)
 
 
-def stream_refit_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_forest_scores(spark: SparkSession, data_dir: str, **where) -> DataFrame:
     """Per micro-batch, a 100-tree forest refitted on two thirds of the batch, scored on a third."""
-    return _refit_scores(spark, data_dir, "forest")
+    return stream_refit_scores(spark, data_dir, "forest", **where)
+
+
+def stream_naive_bayes_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """A naive Bayes spam filter carried through the feed: each batch is scored, then learned.
+
+    Late lines correct the rows of later batches.  Tables go to ``output`` (scores, what was learned, rejected
+    lines, messages of other classes) and progress to ``checkpoint``, from which a later run goes on.
+    """
+    handler = carried.naive_bayes_handler
+    tables = jobs.run_feed(spark, data_dir, handler, output, "naive-bayes", FEED_FILE, checkpoint, max_files)
+    return carried.naive_bayes_scores(spark, tables)
 
 
 def refit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

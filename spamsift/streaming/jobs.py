@@ -85,18 +85,23 @@ def read_totals(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
 
 
 def run_feed(
-    spark: SparkSession, feed_folder: str, handler: Handler, root: str | None, name: str, file_glob: str = "*.parquet"
+    spark: SparkSession,
+    feed_folder: str,
+    handler: Handler,
+    root: str | None,
+    name: str,
+    file_glob: str = "*.parquet",
+    checkpoint: str | None = None,
+    max_files: int | None = None,
 ) -> Tables:
-    """Run ``handler`` over the feed files in ``feed_folder`` to the end; return the job's tables."""
-    return _run(spark, feed_folder, handler, root, name, file_glob)
+    """Run ``handler`` over the feed files in ``feed_folder`` to the end; return the job's tables.
 
-
-def _run(
-    spark: SparkSession, feed_folder: str, handler: Handler, root: str | None, name: str, file_glob: str = "*.parquet"
-) -> Tables:
+    Output goes to ``root`` and progress to ``checkpoint``; a later run with the same two goes on where this
+    one ends.  ``max_files`` is the most files that one micro-batch reads.
+    """
     tables = Tables(root or scratch_path(spark, name))
-    stream = read_feed_stream(spark, feed_folder, file_glob)
-    run_to_end(spark, stream, handler, tables, f"{tables.root}/_checkpoint")
+    stream = read_feed_stream(spark, feed_folder, file_glob, max_files)
+    run_to_end(spark, stream, handler, tables, checkpoint or f"{tables.root}/_checkpoint")
     return tables
 
 
@@ -112,7 +117,7 @@ def land_messages_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """Stream feed lines into a message table and a reject table, exactly once per line."""
-    tables = _run(spark, feed_folder, land_messages_handler, root, "land-messages", file_glob)
+    tables = run_feed(spark, feed_folder, land_messages_handler, root, "land-messages", file_glob)
     return spark.read.parquet(tables.path("messages")).drop("epoch")
 
 
@@ -142,7 +147,7 @@ def batch_status_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """Per-batch line, reject and message counts and trainability, maintained as the feed streams."""
-    tables = _run(spark, feed_folder, batch_status_handler, root, "batch-status", file_glob)
+    tables = run_feed(spark, feed_folder, batch_status_handler, root, "batch-status", file_glob)
     return read_totals(spark, tables, "status").select(
         "batch_time", "n_lines", "n_rejected", "n_messages", "n_spam", "n_ham", "status"
     )
@@ -161,7 +166,7 @@ def class_counts_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """Running message counts per feed and exact class string."""
-    tables = _run(spark, feed_folder, class_counts_handler, root, "class-counts", file_glob)
+    tables = run_feed(spark, feed_folder, class_counts_handler, root, "class-counts", file_glob)
     return read_totals(spark, tables, "class_counts").select("feed", "feature2", "n_messages")
 
 
@@ -174,7 +179,7 @@ def minute_traffic_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """Per feed and minute of batch time: lines, rejects, messages and value bytes."""
-    tables = _run(spark, feed_folder, minute_traffic_handler, root, "minute-traffic", file_glob)
+    tables = run_feed(spark, feed_folder, minute_traffic_handler, root, "minute-traffic", file_glob)
     return read_totals(spark, tables, "minute_traffic").select(
         "feed", "minute", "n_lines", "n_rejected", "n_messages", "value_bytes"
     )
@@ -191,7 +196,7 @@ def term_doc_freq_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """Per term over all batches seen: occurrences, messages holding it and its first batch."""
-    tables = _run(spark, feed_folder, term_doc_freq_handler, root, "term-stats", file_glob)
+    tables = run_feed(spark, feed_folder, term_doc_freq_handler, root, "term-stats", file_glob)
     return read_totals(spark, tables, "term_stats").select("term", "count", "doc_freq", "first_batch")
 
 
@@ -206,7 +211,7 @@ def late_alerts_query(
     spark: SparkSession, feed_folder: str, file_glob: str = "*.parquet", root: str | None = None
 ) -> DataFrame:
     """An alert row for each line processed more than a minute after it was received."""
-    tables = _run(spark, feed_folder, late_alerts_handler, root, "late-alerts", file_glob)
+    tables = run_feed(spark, feed_folder, late_alerts_handler, root, "late-alerts", file_glob)
     return spark.read.parquet(tables.path("alerts")).select("line_id", "feed", "batch_time", "received_at", "lag_seconds")
 
 
@@ -272,7 +277,7 @@ def saved_model_query(
 ) -> Tables:
     saved, terms, model_id = _frozen_model(spark, data_dir, model_id)
     handler = saved_model_handler(saved, terms, model_id)
-    return _run(spark, data_dir, handler, root, "saved-model", "feed_lines.parquet")
+    return run_feed(spark, data_dir, handler, root, "saved-model", "feed_lines.parquet")
 
 
 def saved_model_batch_scores(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -315,9 +320,12 @@ def refit_query(
     test_share: float,
     file_glob: str = "*.parquet",
     root: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the refit stream to the end; returns (batch status, per batch and model results)."""
-    tables = _run(spark, feed_folder, refit_handler(model_names, test_share), root, "refit", file_glob)
+    handler = refit_handler(model_names, test_share)
+    tables = run_feed(spark, feed_folder, handler, root, "refit", file_glob, checkpoint, max_files)
     status = read_totals(spark, tables, "status").select(
         "batch_time", "n_lines", "n_rejected", "n_messages", "n_spam", "n_ham", "status"
     )
