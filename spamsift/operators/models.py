@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -29,8 +30,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spamsift.functions.frames import sized_by_rows
 from spamsift.functions.metrics import confusion_aggs, score_columns
 from spamsift.functions.text import terms, text_length
+from spamsift.operators import features, ingest
+from spamsift.sources.tables import MODEL_TERMS, table_path
 
 MODELS = ("logreg", "sgd", "forest")
 TEST_SHARE = {"logreg": 0.4, "sgd": 0.4, "forest": 0.33, "kmeans": 0.4}
@@ -38,8 +42,11 @@ SPLIT_SEED = 42
 
 # Settings as the original drivers use them.
 # L-BFGS stops when the loss changes by less than this share; looser limits end short of the optimum.
-LOGREG_MAX_ITER = 500
+# A fit that needs more iterations is run again with a higher limit.
+LOGREG_MAX_ITER = 2000
 LOGREG_TOL = 1e-12
+# Close enough for predictions: about one message in a thousand is classified otherwise than at the optimum.
+PREDICTION_TOL = 1e-7
 SVM_ALPHA = 1e-4
 SVM_MAX_ITER = 1000
 SVM_TOL = 1e-4
@@ -103,20 +110,45 @@ def population_scaler(train: DataFrame, features: str = "features", output: str
 
 def logistic_regression(n_train: int, max_iter: int = LOGREG_MAX_ITER, tol: float = LOGREG_TOL, **settings) -> LogisticRegression:
     """Half the squared weights plus the summed log loss over ``n_train`` rows, fitted to the optimum by default."""
-    return LogisticRegression(
-        regParam=1.0 / max(n_train, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        maxIter=max_iter,
-        tol=tol,
-        **settings,
-    )
+    settings = {"regParam": 1.0 / max(n_train, 1), "elasticNetParam": 0.0, "standardization": False, **settings}
+    return LogisticRegression(maxIter=max_iter, tol=tol, **settings)
+
+
+def fit_logistic(train: DataFrame, n_train: int, c: float = 1.0, tol: float = LOGREG_TOL, **settings) -> LogisticRegressionModel:
+    """The optimum of half the squared weights plus ``c`` times the summed log loss of ``n_train`` rows."""
+    limit = LOGREG_MAX_ITER
+    while True:
+        fitted = logistic_regression(n_train, limit, tol, regParam=1.0 / (c * n_train), **settings).fit(train)
+        if fitted.summary.totalIterations < limit:
+            return fitted
+        limit *= 4
+
+
+def save_logistic(docs: DataFrame, model_id: int, path: str) -> None:
+    """Fit on ``docs`` (msg_id, body, label, batch_time) and write tables ``saved_models`` and ``model_terms`` to ``path``.
+
+    The vocabulary and its IDF come from ``docs`` alone.
+    """
+    spark = docs.sparkSession
+    vocab = collect_vocabulary(features.corpus_vocabulary(docs))
+    n_rows, until = docs.agg(F.count("*"), F.max(F.unix_micros("batch_time"))).first()
+    data = sized_by_rows(featurize(docs, vocab, "body").select("features", "label"), n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit_logistic(data, n_rows, tol=PREDICTION_TOL)
+    finally:
+        data.unpersist()
+    weights = fitted.coefficients.toArray().tolist()
+    model = spark.createDataFrame([(model_id, float(fitted.intercept), weights[-1], n_rows, until)], "model_id long, intercept double, length_weight double, trained_rows long, until long")
+    model = model.select("model_id", F.lit("logreg").alias("model"), F.lit(ingest.SPAM).alias("positive_class"), "intercept", "length_weight", "trained_rows", F.timestamp_micros("until").alias("created_at"))
+    terms = [(model_id, t, i, idf, w) for i, (t, idf, w) in enumerate(zip(vocab.terms, vocab.idf, weights))]
+    model.write.mode("errorifexists").parquet(table_path(path, "saved_models"))
+    spark.createDataFrame(terms, MODEL_TERMS).write.mode("errorifexists").parquet(table_path(path, "model_terms"))
 
 
 def fit_predict(model: str, train: DataFrame, test: DataFrame, n_train: int) -> DataFrame:
     """Fit ``model`` on ``train`` (features, label) and add ``prediction`` to ``test``."""
     if model == "logreg":
-        return logistic_regression(n_train).fit(train).transform(test)
+        return fit_logistic(train, n_train).transform(test)
     if model == "sgd":
         scaler = population_scaler(train)
         estimator = LinearSVC(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamsift.functions.frames import sized_by_rows
-from spamsift.operators import features, ingest, kmeans, models
+from spamsift.operators import features, ingest, kmeans, models, replay
 from spamsift.operators.split import holdout
 from spamsift.session import checkpointed, scratch_path
 from spamsift.sources.tables import read_mail_corpus
@@ -112,6 +112,14 @@ def corpus_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([{"model": "kmeans", "n_train": n_train, **r} for r in records], schema)
 
 
+def corpus_replay_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The corpus as envelope lines of 100 records, also written as text files to ``output`` for a line stream to read."""
+    lines = checkpointed(replay.envelope_lines(read_mail_corpus(spark, data_dir)))
+    text = lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("value")
+    text.write.mode("errorifexists").text(output or scratch_path(spark, "replay-lines"))
+    return lines
+
+
 def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | None = None) -> DataFrame:
     """Weights of L2 logistic regression on the whole labelled corpus: ``index, weight``.
 
@@ -127,7 +135,7 @@ def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | No
     data = sized_by_rows(models.featurize(labelled, vocab, "body"), labelled.count())
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = models.logistic_regression(data.count()).fit(data)
+        fitted = models.fit_logistic(data, max(data.count(), 1))
     finally:
         data.unpersist()
     rows = [*enumerate(fitted.coefficients.toArray().tolist()), (-1, float(fitted.intercept))]

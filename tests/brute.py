@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 
+import numpy as np
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 
@@ -81,3 +83,22 @@ def tokenize(text: str) -> list[str]:
     while parts and parts[-1] == "":
         parts.pop()
     return parts
+
+
+def logistic_optimum(x: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
+    """Weights and intercept minimising half the squared weights plus c times the log loss, by damped Newton steps."""
+    x = np.c_[x, np.ones(len(x))]
+    penalty = np.r_[np.ones(x.shape[1] - 1), 0.0]
+    loss = lambda w: 0.5 * (penalty * w * w).sum() + c * np.logaddexp(0, -(2 * y - 1) * (x @ w)).sum()
+    w = np.zeros(x.shape[1])
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = penalty * w + c * x.T @ (p - y)
+        step = np.linalg.solve(np.diag(penalty + 1e-12) + c * (x.T * (p * (1 - p))) @ x, slope)
+        size = 1.0
+        while loss(w - size * step) > loss(w) and size > 1e-9:
+            size /= 2
+        w = w - size * step
+        if np.abs(size * step).max() < 1e-9:
+            break
+    return w
