@@ -8,7 +8,9 @@ fails are tokens compared one by one, up to the next common end, which gives the
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -28,6 +30,8 @@ from spamsift.llm.common import stored, text_bytes
 PIECE_FILE = "piece_bpe_32k.model"
 # The library's splitter runs out of stack on far longer white space; such texts take the slower encoder.
 LONG_SPACE = re.compile(r"\s{10000}")
+# Id pairs that are looked up at once: links stay where they are, and the table of pairs comes to them slice by slice.
+SLICE = 1_000_000
 GROUPS = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>"
 MEASURES = "doc_id bigint, row bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<int>"
 
@@ -176,8 +180,11 @@ def link_strengths(docs: DataFrame, rank_path: str, piece_path: str) -> DataFram
     linked = texts.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
     counts = stored(linked.groupBy("pair").agg(F.count("*").alias("n_docs")).withColumn("a", F.shiftright("pair", 32)), "pairs")
     best = counts.groupBy("a").agg(F.max("n_docs").alias("most"))
-    counts = counts.join(best, "a").select("pair", "n_docs", (F.col("n_docs") == F.col("most")).alias("best"))
-    sums = linked.join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"))
+    counts = stored(counts.join(best, "a").select("pair", "n_docs", (F.col("n_docs") == F.col("most")).alias("best")), "strengths")
+    slices = math.ceil(counts.count() / SLICE) or 1
+    own = F.pmod(F.xxhash64("pair"), F.lit(slices))
+    rated = [linked.join(F.broadcast(counts.filter(own == i)), "pair") for i in range(slices)]
+    sums = functools.reduce(DataFrame.unionAll, rated).groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"))
     found = texts.drop("pairs", "times").join(sums, "row", "left")
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("n_best", "count_sum")), "groups_sha256")
 
