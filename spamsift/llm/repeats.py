@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found with a sparse suffix array.
 
-A passage of 50 words holds 26 blocks of 25 words, and the block with the least hash is the same
+A passage of 50 words holds 41 blocks of 10 words, and the block with the least hash is the same
 wherever the passage stands.  Only suffixes that start at such a block are kept.  Sorted by their
-leading blocks, suffixes with a common start become neighbours; a match between neighbours is
+leading block, suffixes with a common start become neighbours; a match between neighbours is
 then extended left and right, window by window, in the texts themselves.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from spamsift.llm.common import SPACES, WordHashes, stored, text_bytes, window_hashes
 
-BLOCK = 25
-PASSAGE = 2 * BLOCK
+BLOCK = 10
+PASSAGE = 50
 REACH = PASSAGE - BLOCK + 1
 WORD = re.compile(rf"[^{SPACES}]+")
 
@@ -37,7 +37,7 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.iloc[start : start + 1000]
-            ids, places, first, second = [], [], [], []
+            ids, places, first = [], [], []
             for doc_id, text in zip(part["doc_id"], part["text"]):
                 blocks = window_hashes(memo.of(text.split()), BLOCK)
                 at = anchors(blocks)
@@ -45,9 +45,8 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     ids.append(np.full(len(at), doc_id))
                     places.append(at)
                     first.append(blocks[at])
-                    second.append(np.append(blocks, np.zeros(BLOCK, np.uint64))[at + BLOCK])
             if ids:
-                yield pd.DataFrame({"block": np.concatenate(first).view(np.int64), "next_block": np.concatenate(second).view(np.int64), "doc_id": np.concatenate(ids), "place": np.concatenate(places)})
+                yield pd.DataFrame({"block": np.concatenate(first).view(np.int64), "doc_id": np.concatenate(ids), "place": np.concatenate(places)})
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,16 +97,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.sha2("text", 256).alias("digest")).filter("doc_id is not null and text is not null")
     own = docs.select("doc_id", "digest")
     alike = own.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), (F.min("doc_id") < F.max("doc_id")).alias("copied"))
-    heads = docs.join(alike, ["digest", "doc_id"])
-    suffixes = stored(text_bytes(heads, "doc_id").mapInPandas(_suffixes, "block bigint, next_block bigint, doc_id bigint, place bigint"), "suffixes")
-    order = ["block", "next_block", "doc_id", "place"]
-    matched = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "doc_id bigint, place bigint")
+    suffixes = stored(text_bytes(docs, "doc_id").mapInPandas(_suffixes, "block bigint, doc_id bigint, place int"), "suffixes")
+    order = ["block", "doc_id", "place"]
+    matched = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "doc_id bigint, place int")
     places = matched.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    near = heads.join(places, "doc_id", "left").filter("copied or places is not null")
+    heads = alike.join(places, "doc_id", "left").filter("copied or places is not null")
+    near = docs.join(heads, ["doc_id", "digest"])
     windows = stored(near.mapInPandas(_windows, "window bigint, doc_id bigint, copied boolean, start int, end int"), "windows")
     shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("copied").alias("copied"))
     shared = shared.filter("copied or first_doc_id < last").select("window", "first_doc_id")
-    found = windows.join(shared, "window").groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
+    found = windows.drop("copied").join(shared, "window").groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
     before, after = by_place.rowsBetween(Window.unboundedPreceding, -1), by_place.rowsBetween(1, Window.unboundedFollowing)
     apart = (F.col("start") > F.max("end").over(before)) | (F.col("first_doc_id") != F.lag("first_doc_id").over(by_place))
