@@ -242,6 +242,13 @@ def banners(run_logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     )
 
 
+def batch_times(run_logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per log line: the time in the run's last banner up to it, null before the first."""
+    counted = _banner_counts(run_logs, block_rows)
+    marks = counted.where(F.col("_time") != "").select("run_id", "seq", F.to_timestamp("_time", "yyyy-MM-dd HH:mm:ss").alias("batch_time"))
+    return counted.join(marks, ["run_id", "seq"], "left").select("run_id", "line_no", "batch_time")
+
+
 def batch_outcome_timeline(run_logs: DataFrame, groups: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per banner: its batch time and whether the batch scored, printed 'No Data', junk or nothing."""
     counted = _banner_counts(run_logs, block_rows)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spamsift.operators import models, refit
-from spamsift.streaming import carried, jobs
+from spamsift.session import scratch_path
+from spamsift.streaming import carried, jobs, run_scores
+from spamsift.streaming.landing import Tables
 
 FEED_FILE = "feed_lines.parquet"
 
@@ -108,6 +110,19 @@ def stream_naive_bayes_scores(
     return carried.naive_bayes_scores(spark, tables)
 
 
+def stream_run_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Score lists of running drivers' console logs, numbered per run and with their batch time, as lines arrive."""
+    tables = Tables(output or scratch_path(spark, "run-scores"))
+    run_scores.follow(spark, data_dir, "run_logs.parquet", tables, checkpoint or f"{tables.root}/_checkpoint", max_files)
+    return run_scores.run_scores(spark, tables)
+
+
 def refit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three refit models on one shared split of every trainable batch."""
     status, results = jobs.refit_query(spark, data_dir, list(models.MODELS), models.TEST_SHARE["logreg"], FEED_FILE)

@@ -28,14 +28,18 @@ EPOCH = "epoch"
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType = FEED_LINES,
 ) -> DataFrame:
     """The feed as a stream of lines: Parquet files in ``folder`` matching ``file_glob``, explicit schema."""
     apply_defaults(spark)
     if is_folder(spark, f"{folder}/{file_glob}"):
         # A table of several part files is a folder of its own.
         folder, file_glob = f"{folder}/{file_glob}", "*.parquet"
-    reader = spark.readStream.schema(FEED_LINES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
