@@ -1,60 +1,35 @@
-"""A line store keyed by ``line_id`` with idempotent merges.
-
-The store is an append-only sequence of committed deltas ``delta=<n>`` under one
-folder.  A merge writes, as the next delta, only the incoming rows whose
-``line_id`` no committed delta holds yet (copies of one line_id collapse to one
-row), then commits it with a marker file; uncommitted leftovers of a failed
-merge are ignored and replaced.  Applying the same rows again, in any subset or
-order, writes nothing new, so a replayed landing leaves the store unchanged.
-Only ``line_id`` keys of the existing store are read to find the new rows.
+"""A store of landed lines: a Parquet table partitioned by batch hour that holds each ``line_id`` once.
+
+Copies of a line are equal in every column, so only the hours that a merge touches can hold one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spamsift.session import path_exists
 from spamsift.sources.tables import FEED_LINES
 
 COLUMNS = [field.name for field in FEED_LINES.fields]
-COMMIT_MARKER = "_COMMITTED"
-
-
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+STORED = T.StructType([*FEED_LINES.fields, T.StructField("hour", T.LongType())])
 
 
-def committed_deltas(spark: SparkSession, path: str) -> list[int]:
-    fs, jvm = _hadoop(spark, path)
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(root):
-        return []
-    deltas = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("delta=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-            deltas.append(int(name.split("=", 1)[1]))
-    return sorted(deltas)
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], STORED)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """All committed rows of the store (empty when the store is new)."""
-    deltas = committed_deltas(spark, path)
-    if not deltas:
-        return spark.createDataFrame([], FEED_LINES)
-    return spark.read.schema(FEED_LINES).parquet(*[f"{path}/delta={n}" for n in deltas])
-
-
-def merge(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Merge ``rows`` into the store; returns how many new line_ids were committed."""
-    deltas = committed_deltas(spark, path)
-    known = read(spark, path).select("line_id")
-    new_rows = rows.select(*COLUMNS).distinct().join(known, "line_id", "left_anti")
-    target = f"{path}/delta={(deltas[-1] + 1) if deltas else 1}"
-    new_rows.sortWithinPartitions("line_id").write.mode("overwrite").parquet(target)
-    added = spark.read.schema(FEED_LINES).parquet(target).count()
-    if added:
-        fs, jvm = _hadoop(spark, target)
-        fs.create(jvm.org.apache.hadoop.fs.Path(target, COMMIT_MARKER), True).close()
-    return added
+    """All rows of the store; none if it is new."""
+    return _stored(spark, path).select(COLUMNS)
+
+
+def merge(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add those of ``rows`` whose ``line_id`` the store lacks; the same rows again change nothing."""
+    hour = F.floor(F.unix_seconds("batch_time") / 3600).cast("long")
+    incoming = rows.select(*COLUMNS, hour.alias("hour")).distinct()
+    hours = [r.hour for r in incoming.select("hour").distinct().collect()]
+    known = _stored(spark, path).where(F.col("hour").isin(hours)).select("line_id", "hour")
+    new = incoming.join(known, ["line_id", "hour"], "left_anti")
+    new.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(path)

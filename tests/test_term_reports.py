@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spamsift.operators import features
-from spamsift.plans import corpus, feed, profile, streams, text
+from spamsift.plans import corpus, feed, incremental, profile, streams, text
 from spamsift.sources.tables import read_mail_corpus
 
 
@@ -92,6 +92,12 @@ def test_streams_survive_a_feed_without_trainable_lines(spark, sf0001, scratch,
     assert streams.stream_class_counts(spark, scratch).count() == ("spam" in value)
     assert streams.stream_term_doc_freq(spark, scratch).count() == 2 * ("spam" in value)
     assert streams.stream_refit_logistic_scores(spark, scratch).count() == 1
+    assert streams.stream_naive_bayes_scores(spark, scratch).count() == ("spam" in value)
+    read_mail_corpus(spark, sf0001).write.parquet(f"{scratch}/mail_corpus.parquet")
+    output = f"{scratch}/carried"
+    assert [r.n_test for r in incremental.stream_incremental_svm_scores(spark, scratch, output).collect()] == [None]
+    assert spark.read.parquet(f"{output}/rejects").count() == (value == "oops")
+    assert [r.n_test for r in incremental.stream_incremental_forest_scores(spark, scratch).collect()] == [None]
 
 
 def test_corpus_weights_are_at_the_optimum(spark, sf0001):
