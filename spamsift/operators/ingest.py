@@ -45,8 +45,13 @@ def envelope_messages(lines: DataFrame) -> DataFrame:
     Lines are parsed where they are read and copies collapse in the exchange
     after parsing, so every consumer of the messages shares one parse.
     """
+    return messages_of_distinct_lines(lines).distinct()
+
+
+def messages_of_distinct_lines(lines: DataFrame) -> DataFrame:
+    """``envelope_messages`` of lines without copies, such as landed ones: nothing is moved."""
     parsed = parse_lines(lines.select("line_id", "batch_time", "feed", "value"))
-    return _explode_members(parsed, ["line_id", "batch_time", "feed"]).distinct()
+    return _explode_members(parsed, ["line_id", "batch_time", "feed"])
 
 
 def message_facts(lines: DataFrame, **facts: Column) -> DataFrame:

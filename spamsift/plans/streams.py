@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spamsift.operators import models, refit
 from spamsift.session import scratch_path
-from spamsift.streaming import carried, jobs, run_scores
+from spamsift.sources.tables import read_mail_corpus
+from spamsift.streaming import carried, jobs, run_scores, text_stats
 from spamsift.streaming.landing import Tables
 
 FEED_FILE = "feed_lines.parquet"
@@ -110,6 +111,39 @@ def stream_naive_bayes_scores(
     return carried.naive_bayes_scores(spark, tables)
 
 
+def stream_incremental_kmeans_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Two message clusters carried through the feed: each batch is sorted by the centres so far, then moves them.
+
+    Late lines correct the rows of later batches.  Tables go to ``output`` (clusters, vectors, rejected lines,
+    messages of other classes) and progress to ``checkpoint``, from which a later run goes on.
+    """
+    handler = carried.clusters_handler(read_mail_corpus(spark, data_dir))
+    tables = jobs.run_feed(spark, data_dir, handler, output, "moving-clusters", FEED_FILE, checkpoint, max_files)
+    return carried.moved_clusters(spark, tables)
+
+
+def trailing_hour_text_stats(
+    spark: SparkSession,
+    data_dir: str,
+    span: int = 60,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Per minute: messages, distinct terms and length quantiles of the ``span`` minutes that end with it.
+
+    The feed is summed up per minute under ``output``; another span is answered from there without reading it again.
+    """
+    tables = jobs.run_feed(spark, data_dir, text_stats.summaries_handler, output, "text-stats", FEED_FILE, checkpoint, max_files)
+    return text_stats.trailing_stats(jobs.read_totals(spark, tables, text_stats.SUMMARIES), span)
+
+
 def stream_run_scores(
     spark: SparkSession,
     data_dir: str,

@@ -41,11 +41,11 @@ def maintain_totals(
     epoch: int,
     keys: list[str],
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    least: tuple[str, ...] = (),
+    merge: dict[str, Callable[[str], Column]] | None = None,
 ) -> None:
     """Record this epoch's additive ``partial`` and refresh the totals of the key buckets it touched.
 
-    ``partial`` has the key columns and others to be summed, or of which the ``least`` is kept.  Partials
+    ``partial`` has the key columns and others to be summed, or put together as ``merge`` says.  Partials
     are stored per (bucket, epoch), so refreshing reads only the touched
     buckets' history, and a replayed epoch rewrites its own partitions.
     """
@@ -63,7 +63,7 @@ def maintain_totals(
     totals = (
         stored.where(F.col(BUCKET).isin(touched) & (F.col("epoch") <= epoch))
         .groupBy(BUCKET, *keys)
-        .agg(*[(F.min(c) if c in least else F.sum(c)).alias(c) for c in values])
+        .agg(*[(merge or {}).get(c, F.sum)(c).alias(c) for c in values])
     )
     if finish is not None:
         totals = finish(totals)
@@ -189,7 +189,7 @@ def term_doc_freq_handler(spark: SparkSession, lines: DataFrame, epoch: int, tab
     messages = ingest.envelope_messages(lines)
     tf = term_frequencies(messages, ["line_id", "msg_key"], "feature1", ["batch_time"])
     partial = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("count"), F.min("batch_time").alias("first_batch"))
-    maintain_totals(spark, tables, "term_stats", partial, epoch, ["term"], least=("first_batch",))
+    maintain_totals(spark, tables, "term_stats", partial, epoch, ["term"], merge={"first_batch": F.min})
 
 
 def term_doc_freq_query(
