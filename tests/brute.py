@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
 import re
+from collections import Counter
 
 import numpy as np
 
+from spamsift.functions.text import english_stop_words
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 
@@ -102,3 +106,18 @@ def logistic_optimum(x: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
         if np.abs(size * step).max() < 1e-9:
             break
     return w
+
+
+def vectors(texts: list[str], vocabulary_texts: list[str]) -> np.ndarray:
+    """TF-IDF over the vocabulary of ``vocabulary_texts``, then the length."""
+    stop = set(english_stop_words())
+    split = lambda text: [t for t in tokenize(text) if t not in stop]
+    documents = Counter(t for text in vocabulary_texts for t in set(split(text)))
+    places = {t: i for i, t in enumerate(sorted(documents))}
+    x = np.zeros((len(texts), len(places) + 1))
+    for row, text in enumerate(texts):
+        for t in split(text):
+            if t in places:
+                x[row, places[t]] += math.log((len(vocabulary_texts) + 1) / (documents[t] + 1))
+        x[row, -1] = len(text)
+    return x

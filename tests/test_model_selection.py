@@ -6,34 +6,18 @@ import json
 import math
 import os
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spamsift.functions.text import english_stop_words
 from spamsift.operators import ingest, replay, saved_models
 from spamsift.plans import corpus, saved, selection
 from spamsift.sources.tables import MAIL_CORPUS, read_feed_lines, read_mail_corpus, read_table
 from tests import brute
 
 
-def vectors(texts: list[str], vocabulary_texts: list[str]) -> np.ndarray:
-    """TF-IDF over the vocabulary of ``vocabulary_texts``, then the length."""
-    stop = set(english_stop_words())
-    split = lambda text: [t for t in brute.tokenize(text) if t not in stop]
-    documents = Counter(t for text in vocabulary_texts for t in set(split(text)))
-    places = {t: i for i, t in enumerate(sorted(documents))}
-    x = np.zeros((len(texts), len(places) + 1))
-    for row, text in enumerate(texts):
-        for t in split(text):
-            if t in places:
-                x[row, places[t]] += math.log((len(vocabulary_texts) + 1) / (documents[t] + 1))
-        x[row, -1] = len(text)
-    return x
-
-
 def counts(labels, predicted) -> tuple:
     pairs = Counter(zip(map(bool, labels), map(bool, predicted)))
     return pairs[True, True], pairs[False, True], pairs[True, False], pairs[False, False]
@@ -81,7 +65,7 @@ def test_copies_share_a_fold_and_scores_are_those_of_the_optimum(spark, sf001):
         assert r.fold == first.setdefault(r.body, r.msg_id) % 5
     texts = [r.body for r in read_mail_corpus(spark, sf001).where("body is not null").collect()]
     # Turned onto the rows' own directions, which leaves lengths of weights as they are and makes steps cheap.
-    left, sizes, _ = np.linalg.svd(vectors([r.body for r in folded], texts), full_matrices=False)
+    left, sizes, _ = np.linalg.svd(brute.vectors([r.body for r in folded], texts), full_matrices=False)
     x, y, fold = left * sizes, np.array([r.label for r in folded]), np.array([r.fold for r in folded])
     found = selection.tune_logistic_regularisation(spark, sf001).orderBy("c").collect()
     assert [r.c for r in found] == [0.01, 0.1, 1, 10, 100] and sum(r.chosen for r in found) == 1
@@ -113,7 +97,7 @@ def test_a_fresh_model_competes_and_can_be_served(spark, sf001, scratch):
     assert (new.tp, new.fp, new.fn, new.tn) == counts(spam, [served[m[1]] for m in test])
     texts = [m[2] for m in train]
     stored = read_table(spark, output, "model_terms")
-    assert stored.count() == vectors(texts[:1], texts).shape[1] - 1
+    assert stored.count() == brute.vectors(texts[:1], texts).shape[1] - 1
     assert read_table(spark, output, "saved_models").first().trained_rows == len(train)
 
 
