@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from spamsift.llm.common import WordHashes, mix, stored, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST_PIECE = 12
 FITTING_STEPS = 2
 # Words that make up this share of all training tokens or more are looked up in memory; there can
 # be no more than a million of them.  All others are joined.
@@ -48,7 +47,7 @@ def vocabulary(path: str) -> tuple[list[bytes], np.ndarray]:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             piece = model.id_to_piece(i).replace("▁", " ").encode().lower()
-            if 0 < len(piece) <= LONGEST_PIECE and b" " not in piece[1:]:
+            if piece and b" " not in piece[1:]:
                 ranks[piece] = min(ranks.get(piece, np.inf), -model.get_score(i))
     for byte in range(256):
         ranks.setdefault(bytes([byte]), float(model.get_piece_size()))
@@ -61,7 +60,8 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         keys = np.zeros(len(pieces), np.uint64)
-        for size in range(1, LONGEST_PIECE + 1):
+        self.longest = max(map(len, pieces))
+        for size in range(1, self.longest + 1):
             own = [i for i, piece in enumerate(pieces) if len(piece) == size]
             if own:
                 keys[own] = self.keys(np.frombuffer(b"".join(pieces[i] for i in own), np.uint8).reshape(-1, size))[size - 1][:, 0]
@@ -69,18 +69,17 @@ class Lattice:
         self.sorted = keys[self.order]
         self.weights = np.append(weights, -np.inf)
 
-    @staticmethod
-    def keys(codes: np.ndarray) -> list[np.ndarray]:
+    def keys(self, codes: np.ndarray) -> list[np.ndarray]:
         """Hashes of all parts of each row of ``codes``: one array for each length, by start."""
         out = [mix(codes.astype(np.uint64) + STEP)]
-        while len(out) < min(LONGEST_PIECE, codes.shape[1]):
+        while len(out) < min(self.longest, codes.shape[1]):
             out.append(mix(out[-1][:, :-1] * STEP + out[0][:, len(out) :]))
         return out
 
     def arcs(self, codes: np.ndarray) -> np.ndarray:
         """Piece numbers by word, end and length; the last number stands for none."""
         n, length = codes.shape
-        found = np.full((n, length + 1, LONGEST_PIECE), len(self.order), np.int64)
+        found = np.full((n, length + 1, min(self.longest, length)), len(self.order), np.int64)
         for size, keys in enumerate(self.keys(codes), 1):
             at = np.minimum(np.searchsorted(self.sorted, keys), len(self.order) - 1)
             found[:, size:, size - 1] = np.where(self.sorted[at] == keys, self.order[at], len(self.order))
@@ -95,7 +94,7 @@ class Lattice:
         """Log sums over the spellings of every beginning of each word."""
         logs = np.full(arcs.shape[:2], 0.0)
         for end in range(1, arcs.shape[1]):
-            sizes = np.arange(1, min(end, LONGEST_PIECE) + 1)
+            sizes = np.arange(1, min(end, self.longest) + 1)
             logs[:, end] = self._sum(logs[:, end - sizes] + self.weights[arcs[:, end, sizes - 1]])
         return logs
 
@@ -106,11 +105,11 @@ class Lattice:
         before = self.forward(arcs)
         after = np.zeros_like(before)
         for start in range(length - 1, -1, -1):
-            sizes = np.arange(1, min(length - start, LONGEST_PIECE) + 1)
+            sizes = np.arange(1, min(length - start, self.longest) + 1)
             after[:, start] = self._sum(after[:, start + sizes] + self.weights[arcs[:, start + sizes, sizes - 1]])
         used = np.zeros(len(self.weights))
         for end in range(1, length + 1):
-            sizes = np.arange(1, min(end, LONGEST_PIECE) + 1)
+            sizes = np.arange(1, min(end, self.longest) + 1)
             own = arcs[:, end, sizes - 1]
             share = np.exp(before[:, end - sizes] + self.weights[own] + (after[:, end] - before[:, -1])[:, None]) * counts[:, None]
             used += np.bincount(own.ravel(), share.ravel(), len(used))

@@ -9,7 +9,7 @@ from spamsift.llm.common import stored
 
 # Host, path and verdict of the rules that label pages; the longest fitting one counts.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"))
-# A page passes if the chance of a good outcome is above 0.5 by this many deviations.
+# A page is blocked if the chance of a good outcome is below 0.5 by this many deviations.
 DEVIATIONS = 1.64
 LEVELS = ("suffix", "domain", "host")
 STRENGTHS = (2.0, 1000.0)
@@ -37,13 +37,14 @@ def fitting_rule(host: Column, path: Column) -> Column:
 def posterior(pages: DataFrame) -> DataFrame:
     """Beta posterior of a good outcome for every host of ``pages(host, good)``; ``good`` null: not labelled.
 
-    From the whole corpus down to the host, a level's prior has the mean of the level above; its
+    ``labelled`` counts the outcomes under the host's suffix: at 0, nothing but the whole corpus speaks for or
+    against it.  From the whole corpus down to the host, a level's prior has the mean of the level above; its
     strength is set by how far the groups of that level differ (method of moments) and bounded.
     """
     labels = F.regexp_extract("host", r"[^.]+\.[^.]+$", 0)
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
     hosts = hosts.withColumns({"suffix": F.regexp_extract("host", r"[^.]*$", 0), "domain": F.when(labels == "", F.col("host")).otherwise(labels)})
-    hosts = stored(hosts, "hosts")
+    hosts = stored(hosts.join(hosts.groupBy("suffix").agg(F.sum("n").alias("labelled")), "suffix"), "hosts")
     total = hosts.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     hosts = hosts.withColumn("mean", F.lit((total[0] + 1) / (total[1] + 2)))
     for level in LEVELS:
@@ -63,23 +64,24 @@ def posterior(pages: DataFrame) -> DataFrame:
         weight = F.col("level_n") + strength
         above = above.select(level, ((F.col("level_k") + strength * F.col("level_mean")) / weight).alias("mean"), weight.alias("weight"))
         hosts = stored(hosts.drop("mean", "weight").join(above, level), "hosts")
-    return hosts.select("host", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("deviation"))
+    return hosts.select("host", "labelled", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("deviation"))
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
-    """Verdict for every page url: a fitting rule's, else allowed if its host's posterior bound passes.
+    """Verdict for every page url: a fitting rule's, else blocked if its host's posterior is clearly bad.
 
     Pages under a rule are the labelled outcomes the reputations learn from.  One row per input
-    row: ``page_id, host, path, rule, verdict, mean, bound``; a null url has an empty host, whose
+    row: ``page_id, host, path, rule, verdict, labelled, mean, bound`` (the
+    greatest likely chance of a good outcome); a null url has an empty host, whose
     pages share one reputation.
     """
     host, path = host_and_path(F.col("url"))
     read = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(F.col("host"), F.col("path")))
     good = (F.col("fit.verdict") == "allow").cast("long")
     judged = read.join(posterior(read.select("host", good.alias("good"))), "host")
-    bound = F.col("mean") - DEVIATIONS * F.col("deviation")
-    verdict = F.coalesce("fit.verdict", F.when(bound > 0.5, "allow").otherwise("block"))
-    return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "mean", bound.alias("bound"))
+    bound = F.col("mean") + DEVIATIONS * F.col("deviation")
+    verdict = F.coalesce("fit.verdict", F.when(bound < 0.5, "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "labelled", "mean", bound.alias("bound"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

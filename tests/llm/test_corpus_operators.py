@@ -203,8 +203,8 @@ def test_toxicity_on_held_out_labels(spark, sf001):
 
 
 def test_lattice_sums_over_every_spelling():
-    pieces = [b" ", b" a", b"a", b"b", b"ab", b"ba", b"aba"]
-    weights = np.log(np.array([1, 2, 3, 4, 5, 6, 7]) / 28)
+    pieces = [b" ", b" a", b"a", b"b", b"ab", b"ba", b"aba", b" " + b"ab" * 12]
+    weights = np.log(np.array([1, 2, 3, 4, 5, 6, 7, 8]) / 36)
     lattice = likelihood.Lattice(pieces, weights)
     words = [b" abab", b" baba", b" aaaa"]
     codes = np.frombuffer(b"".join(words), np.uint8).reshape(3, -1)
@@ -216,6 +216,7 @@ def test_lattice_sums_over_every_spelling():
     assert np.exp(lattice.forward(lattice.arcs(codes))[:, -1]) == pytest.approx([total(w) for w in words])
     used = lattice.expected(codes, np.ones(3))
     assert sum(u * len(p) for u, p in zip(used, pieces)) == pytest.approx(15)
+    assert np.exp(lattice.forward(lattice.arcs(np.frombuffer(pieces[-1], np.uint8)[None]))[0, -1]) == pytest.approx(total(pieces[-1]))
 
 
 def test_likelihood_counts_and_baseline(spark):
@@ -245,7 +246,7 @@ def test_quality_measures_equal_brute_force(spark):
 
 def test_hosts_without_labels_follow_their_domain(spark):
     urls = [f"https://h{i}.good.example.com/x" for i in range(40)] + [f"http://h{i}.bad.net/es/{i}" for i in range(40)]
-    urls += ["https://new.bad.net/de/1", "HTTP://WWW.Example.com/en/a?b", "https://blog.example.com/en/a", "no url", "https://x.example.com/de/#/en/"]
+    urls += ["https://new.bad.net/de/1", "HTTP://WWW.Example.com/en/a?b", "https://blog.example.com/en/a", "no url", "https://x.example.com/de/#/en/", "https://a.page.org/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     found = {r.page_id: r for r in reputation.judge_urls(pages).collect()}
     assert (found[80].rule, found[80].verdict) == (None, "block")
@@ -253,6 +254,8 @@ def test_hosts_without_labels_follow_their_domain(spark):
     assert (found[82].rule, found[82].verdict) == ("example.com/en/", "block")
     assert (found[83].host, found[83].path) == ("", "")
     assert (found[84].path, found[84].rule) == ("/de/", "com/")
+    # No outcome was ever labelled under .org.
+    assert (found[85].verdict, found[85].labelled) == ("allow", 0) and found[80].labelled == 40
 
 
 def test_lines_of_many_sites_are_cut(spark):
