@@ -154,5 +154,6 @@ def listed(found: Column) -> Column:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, n=n: s["kind_no"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(PATTERNS)]
+    kinds = F.transform("base", lambda s: s["kind_no"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{kind}") for n, kind in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "terms"))).alias("spans"))

@@ -296,6 +296,14 @@ def test_personal_data_equals_brute_force_and_terms_are_added(spark):
             assert [text[s.start : s.end] for s in r.terms] == ["Quillon"] and "Quillon" not in r.safe_text and "@" not in r.safe_text
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["+1 (555) 010-9999", "10.0.0.1 then 10.0.0.2", "4111 1111 1111 1111, a@b.example, c@d.example", None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = privacy.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {0: (0, 0, 0, 1), 1: (0, 2, 0, 0), 2: (2, 0, 1, 0), 3: (0, 0, 0, 0)}
+
+
 def test_a_name_beside_an_address_on_one_page_is_found(spark):
     # Made-up names and addresses.
     texts = [f"please write to Kim at k.{i}@mail.example.com today" if i == 0 else f"please write to us at noon today, said number {i}" for i in range(9)]
