@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamsift.functions.frames import sized_by_rows
-from spamsift.operators import features, ingest, kmeans, models, replay
+from spamsift.operators import features, ingest, kmeans, logistic, models, replay
 from spamsift.operators.split import holdout
 from spamsift.session import checkpointed, scratch_path
 from spamsift.sources.tables import read_mail_corpus
@@ -135,9 +135,9 @@ def train_logistic_model(spark: SparkSession, data_dir: str, save_path: str | No
     data = sized_by_rows(models.featurize(labelled, vocab, "body"), labelled.count())
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = models.fit_logistic(data, max(data.count(), 1))
+        fitted = logistic.fit(data)
     finally:
         data.unpersist()
-    rows = [*enumerate(fitted.coefficients.toArray().tolist()), (-1, float(fitted.intercept))]
+    rows = [*enumerate(fitted.coefficients.tolist()), (-1, float(fitted.intercept))]
     spark.createDataFrame(rows, "index int, weight double").write.mode("errorifexists").parquet(f"{path}/weights")
     return spark.read.parquet(f"{path}/weights")
