@@ -118,3 +118,9 @@ def test_class_audit_and_lengths(spark, odd):
     assert audit == {k: (n, k[1] in ("spam", "ham")) for k, n in counts.items()}
     lengths = {(r.line_id, r.msg_key): r.length for r in ingest.message_lengths(lines).collect()}
     assert lengths == {k: len(v[3]) for k, v in expected.items()}
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    messages = ingest.messages_of_distinct_lines(read_feed_lines(spark, sf0001))
+    plan = messages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(MapType") == 1
