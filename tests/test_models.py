@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
@@ -126,3 +127,8 @@ def test_joint_fit_in_several_groups(spark, prepared):
     assert set(one) == set(split)
     for key in one:
         assert tuple(one[key][c] for c in ("tp", "fp", "fn", "tn")) == tuple(split[key][c] for c in ("tp", "fp", "fn", "tn"))
+
+
+def test_prepared_batches_share_files(prepared):
+    for path in (prepared.docs_path, prepared.vocab_path, prepared.vectors_path):
+        assert not [name for name in os.listdir(path) if name.startswith("batch_us=")]
